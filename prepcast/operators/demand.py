@@ -83,20 +83,14 @@ def calendar_dates(lines: DataFrame) -> DataFrame:
     return lines.select("business_date").distinct()
 
 
-def _slot_cells(slots: DataFrame) -> Column:
-    """All distinct slots as one array value (at most 24 x 6 entries)."""
-    return distinct_slots(slots).select(
-        F.array_sort(F.collect_list(F.struct("hour", "slot")))
-    ).scalar()
-
-
 def slot_calendar(lines: DataFrame, slots: DataFrame) -> DataFrame:
     """Every date with any line crossed with every distinct slot.
 
-    The slot table is tiny and fixed; it enters as one array value expanded
-    per date, so no join is planned.
+    Dates and slots are bounded array values, expanded in one generator, so
+    no join is planned.
     """
-    return calendar_dates(lines).select("business_date", F.inline(_slot_cells(slots)))
+    base = with_arrays(lines.sparkSession.range(1), _dates=date_set(lines), _slots=slot_set(slots))
+    return base.select(F.inline(calendar_cells(F.col("_dates"), F.col("_slots"))))
 
 
 def sales_on_calendar(lines: DataFrame, calendar: DataFrame) -> DataFrame:
@@ -160,7 +154,10 @@ def store_series(
     stores with demand, each in every product group."""
     weeks = F.array(*[as_date(t) for t in target_weeks])
     with_hours = stores.select(F.explode(weeks).alias("target_week"), "store_id")
-    selling = demand.select("target_week", "store_id")
+    # Selling stores are read with their units, so this branch keeps the same
+    # aggregation as the demand rows and Spark reuses its shuffle instead of
+    # deduplicating and aggregating the sales a second time.
+    selling = demand.groupBy("target_week", "store_id").agg(F.sum("qty").alias("_units")).drop("_units")
     return (
         with_hours.unionByName(selling)
         .distinct()
@@ -168,29 +165,75 @@ def store_series(
     )
 
 
+def date_set(lines: DataFrame) -> Column:
+    """The sorted distinct business dates of ``lines`` as one array value.
+
+    Map-side partial aggregation dedupes dates within each task, so only a
+    few hundred dates per task travel to the single final task. The result is
+    bounded by the days the windows span.
+    """
+    return lines.select(F.array_sort(F.collect_set("business_date"))).scalar()
+
+
+def slot_set(slots: DataFrame) -> Column:
+    """The sorted distinct ``(hour, slot)`` pairs of a slot table as one array
+    value (at most 24 x 6 entries)."""
+    clean = slots.where(F.col("hour").isNotNull() & F.col("slot").isNotNull())
+    return clean.select(F.array_sort(F.collect_set(F.struct("hour", "slot")))).scalar()
+
+
+def dates_between(dates: Column, first: Column, last: Column) -> Column:
+    """The dates of an array value within ``[first, last]``."""
+    return F.filter(dates, lambda d: d.between(first, last))
+
+
+def window_dates(dates: Column, weeks: int = 14, days_after: int = 8) -> Column:
+    """Calendar dates inside the model window of each row's ``target_week``."""
+    t = F.col("target_week")
+    return dates_between(dates, F.date_sub(t, 7 * weeks), F.date_add(t, days_after))
+
+
+def calendar_cells(dates: Column, slots: Column, split: int = 1) -> Column:
+    """Array of ``(business_date, hour, slot)`` for every date and slot.
+
+    With ``split = 2`` each ten-minute slot becomes five-minute slots ``2s``
+    and ``2s + 1`` in a field named ``slot5``.
+    """
+    name = "slot" if split == 1 else "slot5"
+    return F.flatten(F.transform(dates, lambda d: F.flatten(F.transform(
+        slots,
+        lambda s: F.array(*[
+            F.named_struct(F.lit("business_date"), d, F.lit("hour"), s["hour"],
+                           F.lit(name), s["slot"] * F.lit(split) + F.lit(k))
+            for k in range(split)
+        ]),
+    ))))
+
+
+def with_arrays(df: DataFrame, **arrays: Column) -> DataFrame:
+    """Attaches array values (such as scalar subqueries) as columns, so that
+    higher-order functions can read them."""
+    for name, value in arrays.items():
+        df = df.withColumn(name, value)
+    return df
+
+
 def dense_fill(
     series: DataFrame,
-    cells: DataFrame,
+    cells: Column,
     values: DataFrame,
     cell_cols: list[str],
     value_col: str = "qty",
 ) -> DataFrame:
-    """Every series on every cell of its target week, with ``values`` or zero.
+    """Every series on every cell, with ``values`` or zero.
 
-    ``cells`` holds ``target_week`` and ``cell_cols`` and is bounded by the
-    calendar; per week it becomes one array, broadcast and expanded per
-    series, so the grid needs no join of large sides. Rows of ``values`` off
-    the cells are kept unchanged. Grid and values are clustered by series
-    once; the sum per key and later per-series windows reuse that layout.
+    ``cells`` is an array expression over each series row (its calendar); it
+    is built from bounded array values, so the grid needs no join. Rows of
+    ``values`` off the cells are kept unchanged. Grid and values are
+    clustered by series once; the sum per key and the later per-series
+    windows reuse that layout.
     """
-    packed = cells.groupBy("target_week").agg(
-        F.array_sort(F.collect_list(F.struct(*cell_cols))).alias("_cells")
-    )
-    grid = (
-        series.join(F.broadcast(packed), "target_week")
-        .select(*SERIES, F.inline("_cells"))
-        .withColumn(value_col, F.lit(0).cast("long"))
-    )
+    grid = series.select(*SERIES, F.inline(cells)).withColumn(value_col, F.lit(0).cast("long"))
     key = [*SERIES, *cell_cols]
     rows = grid.unionByName(values.select(*key, value_col))
     return (
@@ -201,13 +244,16 @@ def dense_fill(
     )
 
 
-def fill_slot_gaps(series: DataFrame, calendar: DataFrame, demand: DataFrame) -> DataFrame:
-    """Demand completed to every series on every calendar slot, zero where
-    nothing sold, plus off-grid demand rows unchanged.
+def fill_slot_gaps(series: DataFrame, dates: Column, slots: Column, demand: DataFrame,
+                   weeks: int = 14, days_after: int = 8) -> DataFrame:
+    """Demand completed to every series on every calendar slot of its model
+    window, zero where nothing sold, plus off-grid demand rows unchanged.
 
-    ``calendar`` and ``demand`` carry ``target_week``.
+    ``dates`` and ``slots`` are the array values of :func:`date_set` and
+    :func:`slot_set`; ``demand`` carries ``target_week``.
     """
-    filled = dense_fill(series, calendar.select("target_week", "business_date", "hour", "slot"), demand,
+    cells = calendar_cells(window_dates(F.col("_dates"), weeks, days_after), F.col("_slots"))
+    filled = dense_fill(with_arrays(series, _dates=dates, _slots=slots), cells, demand,
                         ["business_date", "hour", "slot"])
     return filled.select(*WEEK_KEY, "day_of_week", "qty")
 
@@ -218,23 +264,23 @@ def off_grid_demand(demand: DataFrame, slots: DataFrame) -> DataFrame:
 
 
 def weekday_skeleton_rows(
-    series: DataFrame, calendar: DataFrame, weekday_slots: DataFrame, days_before: int = 8, days_after: int = 8
+    series: DataFrame, dates: Column, weekday_slots: DataFrame, days_before: int = 8, days_after: int = 8
 ) -> DataFrame:
     """Zero demand rows for each series and calendar date from ``T - days_before``
     to ``T + days_after``, on the slots the weekday table lists for that date."""
     t = F.col("target_week")
-    dates = (
-        calendar.select("target_week", "business_date").distinct()
-        .where(F.col("business_date").between(F.date_sub(t, days_before), F.date_add(t, days_after)))
-        .groupBy("target_week").agg(F.array_sort(F.collect_list("business_date")).alias("_dates"))
+    near = dates_between(F.col("_dates"), F.date_sub(t, days_before), F.date_add(t, days_after))
+    clean = weekday_slots.where(
+        F.col("day_of_week").isNotNull() & F.col("hour").isNotNull() & F.col("slot").isNotNull()
     )
-    wk = weekday_slots.select("day_of_week", "hour", "slot").distinct()
-    return (
-        series.join(F.broadcast(dates), "target_week")
-        .select(*SERIES, F.explode("_dates").alias("business_date"))
-        .withColumn("day_of_week", weekday("business_date"))
-        .join(F.broadcast(wk), "day_of_week")
-        .select(*WEEK_KEY, "day_of_week", F.lit(0).cast("long").alias("qty"))
+    wk = clean.select(F.array_sort(F.collect_set(F.struct("day_of_week", "hour", "slot")))).scalar()
+    cells = F.flatten(F.transform(near, lambda d: F.transform(
+        F.filter(F.col("_wk"), lambda w: w["day_of_week"] == F.dayofweek(d)),
+        lambda w: F.named_struct(F.lit("business_date"), d, F.lit("hour"), w["hour"],
+                                 F.lit("slot"), w["slot"], F.lit("day_of_week"), w["day_of_week"]),
+    )))
+    return with_arrays(series, _dates=dates, _wk=wk).select(*SERIES, F.inline(cells)).select(
+        *WEEK_KEY, "day_of_week", F.lit(0).cast("long").alias("qty")
     )
 
 
@@ -246,17 +292,14 @@ def actuals_five_minute(ingredient_lines: DataFrame, target_week=date(2016, 5, 1
 
 
 def fill_five_minute_gaps(
-    series: DataFrame, calendar: DataFrame, actuals: DataFrame, days: int = 7
+    series: DataFrame, dates: Column, slots: Column, actuals: DataFrame, days: int = 7
 ) -> DataFrame:
     """Five-minute actuals completed to every series on every calendar slot
     from ``T`` to ``T + days``, each ten-minute slot split in two."""
     t = F.col("target_week")
-    cells = (
-        calendar.where(F.col("business_date").between(t, F.date_add(t, days)))
-        .select("target_week", "business_date", "hour",
-                F.explode(F.array(2 * F.col("slot"), 2 * F.col("slot") + 1)).alias("slot5"))
-    )
-    filled = dense_fill(series, cells, actuals, ["business_date", "hour", "slot5"])
+    cells = calendar_cells(dates_between(F.col("_dates"), t, F.date_add(t, days)), F.col("_slots"), split=2)
+    filled = dense_fill(with_arrays(series, _dates=dates, _slots=slots), cells, actuals,
+                        ["business_date", "hour", "slot5"])
     return filled.select(*SERIES, "business_date", "hour", "slot5", "day_of_week", "qty")
 
 
@@ -396,3 +439,11 @@ SELECT a.* FROM actuals5 a
 WHERE NOT EXISTS (SELECT 1 FROM cells5 c WHERE c.business_date = a.business_date
                   AND c.hour = a.hour AND c.slot5 = a.slot5)
 """)
+EXPORT_STORE_TEXT_SQL = with_steps(DEMAND_STEPS, """
+SELECT store_id,
+       CAST(row_number() OVER (PARTITION BY store_id ORDER BY business_date, hour, slot, product_group) AS BIGINT)
+         AS line_no,
+       strftime(business_date, '%Y-%m-%d') || ',' || hour || ',' || slot || ',' || product_group || ',' || qty
+         AS text
+FROM demand
+""")

@@ -57,7 +57,9 @@ def align_forecast_actuals(model: DataFrame, actuals: DataFrame, series: list[st
 def _with_lookups(aligned: DataFrame, lead: int, series: list[str]) -> DataFrame:
     """Adds the shifted columns the planning formulas read."""
     w = series_order(series)
-    to_end = w.rowsBetween(0, Window.unboundedFollowing)
+    # The whole series as frame: Spark evaluates it once per partition, where a
+    # frame from the current row to the end is re-aggregated for every row.
+    to_end = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     out = aligned
     last_a = F.last("forecast_tenths").over(to_end)
     last_f = F.last("factor_bp").over(to_end)
@@ -370,3 +372,71 @@ SELECT store_id, product_group, CAST(SUM(target_u) AS BIGINT) AS target_u_total,
        CAST(SUM(top_up) AS BIGINT) AS top_up_units, CAST(SUM(short) AS BIGINT) AS short_total
 FROM ledger GROUP BY ALL
 """)
+
+# The expiry ledger as a recursive query; the state keeps the production of
+# the last two slots, so fresh stock is this slot's and theirs (hold of 3).
+EXPIRY_STEP = ("expiry", """
+SELECT * FROM (
+  WITH RECURSIVE l(store_id, product_group, j, cook, on_hand, top_up, carry, short, waste, p0, p1) AS (
+    SELECT store_id, product_group, j, cook, on_hand, top_up,
+           GREATEST(net, 0) - GREATEST(net - (cook + top_up), 0), GREATEST(-net, 0),
+           GREATEST(net - (cook + top_up), 0), cook + top_up, 0
+    FROM (
+      SELECT s.*, s.on_hand + s.top_up - s.qty AS net FROM (
+        SELECT p.store_id, p.product_group, p.j, p.qty, c.cook, c.cook AS on_hand,
+               CASE WHEN 2 * c.cook < p.qty THEN 4 * (p.retarget_u // 400000 + 1) ELSE 0 END AS top_up
+        FROM plan_input p,
+             LATERAL (SELECT CASE WHEN GREATEST(p.target_u, 0) > 100000 THEN 4 * (GREATEST(p.target_u, 0) // 400000 + 1)
+                                  WHEN 2 * GREATEST(p.target_u, 0) > 100000 THEN 1 ELSE 0 END AS cook) c
+        WHERE p.j = 1
+      ) s
+    )
+    UNION ALL
+    SELECT store_id, product_group, j, cook, on_hand, top_up,
+           GREATEST(net, 0) - GREATEST(net - (cook + top_up + p0 + p1), 0), GREATEST(-net, 0),
+           GREATEST(net - (cook + top_up + p0 + p1), 0), cook + top_up, p0
+    FROM (
+      SELECT s.*, s.on_hand + s.top_up - s.qty AS net FROM (
+        SELECT p.store_id, p.product_group, p.j, p.qty, c.cook, l.carry + c.cook AS on_hand,
+               CASE WHEN 2 * (l.carry + c.cook) < p.qty THEN 4 * (p.retarget_u // 400000 + 1) ELSE 0 END AS top_up,
+               l.p0, l.p1
+        FROM l JOIN plan_input p ON p.store_id = l.store_id AND p.product_group = l.product_group AND p.j = l.j + 1,
+             LATERAL (SELECT CASE WHEN GREATEST(p.target_u - 100000 * l.carry, 0) > 100000
+                                  THEN 4 * (GREATEST(p.target_u - 100000 * l.carry, 0) // 400000 + 1)
+                                  WHEN 2 * GREATEST(p.target_u - 100000 * l.carry, 0) > 100000 THEN 1
+                                  ELSE 0 END AS cook) c
+      ) s
+    )
+  )
+  SELECT p.store_id, p.product_group, p.business_date, p.hour, p.slot, p.qty, p.target_u,
+         CAST(l.cook AS BIGINT) AS cook, CAST(l.on_hand AS BIGINT) AS on_hand, CAST(l.top_up AS BIGINT) AS top_up,
+         CAST(l.carry AS BIGINT) AS carry, CAST(l.short AS BIGINT) AS short, CAST(l.waste AS BIGINT) AS waste,
+         p.is_open
+  FROM l JOIN plan_input p USING (store_id, product_group, j)
+)
+""")
+
+EXPIRY_LEDGER_SQL = with_steps([*PLAN_STEPS, EXPIRY_STEP], """
+SELECT store_id, product_group, business_date, hour, slot, qty, target_u, cook, on_hand, top_up, carry, short,
+       waste
+FROM expiry
+""")
+WASTE_SHORT_BALANCE_SQL = with_steps([*PLAN_STEPS, EXPIRY_STEP], """
+SELECT store_id, product_group, business_date, is_open, CAST(SUM(waste) AS BIGINT) AS waste,
+       CAST(SUM(short) AS BIGINT) AS short, CAST(SUM(waste) - SUM(short) AS BIGINT) AS balance
+FROM expiry GROUP BY ALL
+""")
+WRITE_PLAN_WIDE_SQL = with_steps(PLAN_STEPS, """
+SELECT store_id, business_date, hour, slot,
+  MAX(CASE WHEN product_group = 'E' THEN qty END) AS qty_e, MAX(CASE WHEN product_group = 'E' THEN cook END) AS cook_e,
+  MAX(CASE WHEN product_group = 'E' THEN on_hand END) AS on_hand_e,
+  MAX(CASE WHEN product_group = 'E' THEN top_up END) AS top_up_e,
+  MAX(CASE WHEN product_group = 'E' THEN carry END) AS carry_e,
+  MAX(CASE WHEN product_group = 'E' THEN short END) AS short_e,
+  MAX(CASE WHEN product_group = 'T' THEN qty END) AS qty_t, MAX(CASE WHEN product_group = 'T' THEN cook END) AS cook_t,
+  MAX(CASE WHEN product_group = 'T' THEN on_hand END) AS on_hand_t,
+  MAX(CASE WHEN product_group = 'T' THEN top_up END) AS top_up_t,
+  MAX(CASE WHEN product_group = 'T' THEN carry END) AS carry_t,
+  MAX(CASE WHEN product_group = 'T' THEN short END) AS short_t
+FROM ledger GROUP BY ALL
+""")

@@ -20,9 +20,11 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pyspark.sql import Column
+
 from prepcast.operators.demand import (
-    SERIES, WEEK_KEY, assign_target_weeks, calendar_dates, distinct_slots, fill_slot_gaps,
-    sales_to_ingredients, slot_demand, store_series, window_bounds, window_sales,
+    SERIES, assign_target_weeks, date_set, fill_slot_gaps, sales_to_ingredients, slot_demand,
+    slot_set, store_series, window_bounds, window_sales,
 )
 from prepcast.operators.model import hours_factor, trailing_denominator
 from prepcast.operators.planning import (
@@ -79,7 +81,8 @@ class DemandTables:
     lines: DataFrame
     ingredient_lines: DataFrame
     slot_demand: DataFrame
-    calendar: DataFrame
+    dates: Column
+    slots: Column
     series: DataFrame
     demand: DataFrame
 
@@ -100,18 +103,11 @@ def demand_tables(inputs: Inputs, settings: Settings = DEFAULT, target_weeks=Non
     # it is read from the filtered feed without the deduplication shuffle.
     lo, hi = window_bounds(weeks, settings.weeks, settings.days_after)
     dated = inputs.pos_lines.where(is_valid_line() & F.col("business_date").between(F.lit(lo), F.lit(hi)))
-    dates = assign_target_weeks(calendar_dates(dated), weeks, settings.weeks, settings.days_after)
-    slots = distinct_slots(inputs.slot_grid)
-    calendar = _calendar(dates, slots)
+    dates = date_set(dated)
+    slots = slot_set(inputs.slot_grid)
     series = store_series(stores if stores is not None else inputs.stores, sd, weeks, settings.groups)
-    demand = fill_slot_gaps(series, calendar, sd)
-    return DemandTables(lines, ingredient_lines, sd, calendar, series, demand)
-
-
-def _calendar(dates: DataFrame, slots: DataFrame) -> DataFrame:
-    """Calendar dates expanded over the (tiny, fixed) slot table as one array value."""
-    cells = slots.select(F.array_sort(F.collect_list(F.struct("hour", "slot")))).scalar()
-    return dates.select("target_week", "business_date", F.inline(cells))
+    demand = fill_slot_gaps(series, dates, slots, sd, settings.weeks, settings.days_after)
+    return DemandTables(lines, ingredient_lines, sd, dates, slots, series, demand)
 
 
 def forecast_rows(demand: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
@@ -138,14 +134,20 @@ def build_model(demand: DataFrame, stores: DataFrame, settings: Settings = DEFAU
 
 
 def plan_production(model: DataFrame, demand: DataFrame, settings: Settings = DEFAULT,
-                    hold_slots: int | None = None, series: list[str] = SERIES) -> DataFrame:
+                    hold_slots: int | None = None, series: list[str] = SERIES,
+                    cluster: bool = False) -> DataFrame:
     """Cooking plan of the target week from a model and the dense demand table.
 
     Actual demand from ``T`` to ``T+8`` is paired with the model by key;
     earlier demand counts as 0. With ``hold_slots`` the ledger discards stock
-    older than the holding time and reports ``waste``.
+    older than the holding time and reports ``waste``. Inputs read from
+    storage are clustered by series first (``cluster=True``); inputs from
+    the in-memory pipeline already are.
     """
     actuals = target_week_actuals(demand)
+    if cluster:
+        model = model.repartition(*series)
+        actuals = actuals.repartition(*series)
     aligned = align_forecast_actuals(model, actuals, series)
     targets = cook_target(aligned, settings.lead, series=series)
     if hold_slots is None:

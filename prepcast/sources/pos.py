@@ -120,3 +120,18 @@ def read_clean_lines(spark, clean_path: str) -> DataFrame:
         StructField("business_date", DateType()),
     ])
     return spark.read.schema(schema).parquet(clean_path).select(*POS_COLUMNS)
+
+
+# Reference SQL ---------------------------------------------------------------
+
+INGEST_POS_LINES_SQL = """
+SELECT DISTINCT * FROM pos_lines
+WHERE item_id IS NOT NULL AND hour BETWEEN 0 AND 23 AND minute BETWEEN 0 AND 59
+"""
+
+QUARANTINED_POS_LINES_SQL = """
+SELECT DISTINCT line_id, store_id, business_date, hour, minute, item_id,
+       CASE WHEN item_id IS NULL THEN 'void_item' ELSE 'bad_clock' END AS reason
+FROM pos_lines
+WHERE item_id IS NULL OR hour NOT BETWEEN 0 AND 23 OR minute NOT BETWEEN 0 AND 59
+"""

@@ -61,3 +61,15 @@ def read_store_hours(spark: SparkSession, path: str) -> DataFrame:
         F.monotonically_increasing_id().alias("line_no"), F.col("value").alias("line")
     )
     return parse_store_hours(raw)
+
+
+# Reference SQL ---------------------------------------------------------------
+
+def _load_store_hours_sql() -> str:
+    from prepcast.operators.demand import HOURS_STEP
+    from prepcast.sqltext import with_steps
+
+    return with_steps([HOURS_STEP], "SELECT * FROM store_hours")
+
+
+LOAD_STORE_HOURS_SQL = _load_store_hours_sql()
