@@ -42,8 +42,10 @@ def pad_horizon(forecast: DataFrame, n: int = 46, series: list[str] = SERIES) ->
     cols = ["business_date", "hour", "slot", "forecast_tenths"]
     last = numbered.groupBy(*series).agg(F.max_by(F.struct(*cols), "seq").alias("_last"), F.max("seq").alias("_top"))
     pads = last.select(
+        *series, "_top", "_last", F.explode(F.sequence(F.lit(1), F.lit(n))).alias("_k"),
+    ).select(
         *series,
-        (F.col("_top") + F.explode(F.sequence(F.lit(1), F.lit(n))).cast("long")).alias("seq"),
+        (F.col("_top") + F.col("_k")).cast("long").alias("seq"),
         *[F.col(f"_last.{c}").alias(c) for c in cols],
     )
     keep = [*series, "seq", *cols]

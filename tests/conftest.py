@@ -52,7 +52,7 @@ def duck(scale: str) -> duckdb.DuckDBPyConnection:
 
 def _canon(v):
     """A comparable text form of one value; null stays None."""
-    if v is None or v is pd.NaT:
+    if v is None or v is pd.NaT or v is pd.NA:
         return None
     if isinstance(v, float):
         if math.isnan(v):
