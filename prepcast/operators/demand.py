@@ -210,6 +210,18 @@ def calendar_cells(dates: Column, slots: Column, split: int = 1) -> Column:
     ))))
 
 
+def cluster_by_series(df: DataFrame, series: list[str] = SERIES) -> DataFrame:
+    """Hash-partitions rows by series into ``spark.sql.shuffle.partitions`` parts.
+
+    The count is fixed on purpose: rows are already aggregated and small, but
+    every later step on them (windows, the Python ledger) is CPU-bound, so
+    they must stay spread over all cores rather than be coalesced into one
+    task by adaptive execution.
+    """
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(n, *series)
+
+
 def with_arrays(df: DataFrame, **arrays: Column) -> DataFrame:
     """Attaches array values (such as scalar subqueries) as columns, so that
     higher-order functions can read them."""
@@ -237,7 +249,7 @@ def dense_fill(
     key = [*SERIES, *cell_cols]
     rows = grid.unionByName(values.select(*key, value_col))
     return (
-        rows.repartition(*SERIES)
+        cluster_by_series(rows)
         .groupBy(*key)
         .agg(F.sum(value_col).cast("long").alias(value_col))
         .withColumn("day_of_week", weekday("business_date"))

@@ -32,6 +32,7 @@ from prepcast.operators.planning import (
 )
 from prepcast.operators.recipes import recipe_map
 from prepcast.operators.seasonal import demand_profile, seasonal_stats, week_ahead_forecast
+from prepcast.operators.demand import cluster_by_series
 from prepcast.settings import DEFAULT, Settings
 from prepcast.sources.pos import is_valid_line
 from prepcast.sources.store_hours import parse_store_hours
@@ -146,8 +147,8 @@ def plan_production(model: DataFrame, demand: DataFrame, settings: Settings = DE
     """
     actuals = target_week_actuals(demand)
     if cluster:
-        model = model.repartition(*series)
-        actuals = actuals.repartition(*series)
+        model = cluster_by_series(model, series)
+        actuals = cluster_by_series(actuals, series)
     aligned = align_forecast_actuals(model, actuals, series)
     targets = cook_target(aligned, settings.lead, series=series)
     if hold_slots is None:
