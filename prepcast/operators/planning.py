@@ -143,6 +143,27 @@ def batch_round(targets: DataFrame, batch: int = 4) -> DataFrame:
     )
 
 
+def ledger_inputs(model: DataFrame, lead: int = 1, days: int = 7, series: list[str] = SERIES) -> DataFrame:
+    """The model values the targets of each slot ``T`` to ``T + days - 1`` read,
+    for planning against demand that is not known yet (a live feed).
+
+    ``a_m = a[m]``, ``a_next = a[m+1]``, ``f_m = f[m]`` and
+    ``cap_u = 10000 * (a[m+1] + a[m+2] + a[m+3])``; with the demand of the slot
+    and the two before it they give :func:`cook_target`'s targets.
+    """
+    x = _with_lookups(model.withColumn("qty", F.lit(0).cast("long")), lead, series)
+
+    def a(k: int) -> Column:
+        return F.col(f"_a{lead + k}")
+
+    return target_week_rows(x, days).select(
+        *series, "business_date", "hour", "slot",
+        a(0).cast("long").alias("a_m"), a(1).cast("long").alias("a_next"),
+        F.col("_f_m").cast("long").alias("f_m"),
+        (F.lit(10000) * (a(1) + a(2) + a(3))).cast("long").alias("cap_u"),
+    )
+
+
 # The ledger --------------------------------------------------------------------
 
 LEDGER_FIELDS = ["cook", "on_hand", "top_up", "carry", "short"]
