@@ -15,6 +15,7 @@ from prepcast.operators import demand as dm
 from prepcast.operators import model as mo
 from prepcast.operators import planning as pl
 from prepcast.operators import recipes as rc
+from prepcast.operators import regression as rg
 from prepcast.operators import seasonal as se
 from prepcast.plans import reports as rp
 from prepcast.plans import stored as st
@@ -322,6 +323,13 @@ def rolling_backtest(spark: SparkSession, root: str) -> DataFrame:
         "abs_error_tenths")
 
 
+def learned_demand_regression(spark: SparkSession, root: str) -> DataFrame:
+    """Target-week slot forecast of a regression on calendar and history,
+    next to the seasonal forecast and the actual demand."""
+    _, _, t = _tables(spark, root)
+    return rg.learned_demand_regression(t.demand, forecast_rows(t.demand, S), S.weeks)
+
+
 # Model --------------------------------------------------------------------------------
 
 def trailing_denominator(spark: SparkSession, root: str) -> DataFrame:
