@@ -42,7 +42,7 @@ def _inputs(spark: SparkSession, root: str) -> Inputs:
 def _tables(spark: SparkSession, root: str):
     inputs = _inputs(spark, root)
     stores = inputs.stores
-    return inputs, stores, demand_tables(inputs, S, stores=stores)
+    return inputs, stores, demand_tables(inputs, S, stores=stores, materialize=True)
 
 
 def _forecast(spark: SparkSession, root: str) -> DataFrame:
@@ -315,7 +315,7 @@ def rolling_backtest(spark: SparkSession, root: str) -> DataFrame:
 
     weeks = [date.fromisoformat(w) for w in BACKTEST_WEEKS]
     inputs = _inputs(spark, root)
-    t = demand_tables(inputs, S, target_weeks=weeks, stores=inputs.stores)
+    t = demand_tables(inputs, S, target_weeks=weeks, stores=inputs.stores, materialize=True)
     forecast = se.target_week_rows(forecast_rows(t.demand, S))
     actuals = se.target_week_rows(t.demand)
     return rp.forecast_error_report(forecast, actuals).select(

@@ -33,7 +33,7 @@ from prepcast.operators.planning import (
 from prepcast.operators.recipes import recipe_map
 from prepcast.operators.seasonal import demand_profile, seasonal_stats, week_ahead_forecast
 from prepcast.operators.demand import cluster_by_series
-from prepcast.settings import DEFAULT, Settings
+from prepcast.settings import DEFAULT, Settings, shared_dir
 from prepcast.sources.pos import is_valid_line
 from prepcast.sources.store_hours import parse_store_hours
 from prepcast.sources.tables import read_table
@@ -92,10 +92,27 @@ def target_weeks_of(settings: Settings, target_weeks=None) -> list[date]:
     return list(target_weeks) if target_weeks else [settings.target_week]
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` written to the cluster's shared checkpoint folder and read back.
+
+    The lineage is cut, so a lost executor re-reads the rows instead of
+    recomputing them from raw sales, and every later consumer shares one
+    computation. The written rows keep their partitioning, so windows and
+    groupings on the same key need no further shuffle.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def demand_tables(inputs: Inputs, settings: Settings = DEFAULT, target_weeks=None,
-                  stores: DataFrame | None = None) -> DemandTables:
+                  stores: DataFrame | None = None, materialize: bool = False) -> DemandTables:
     """Valid window lines, their recipe rows, slot demand, calendar, series and
-    the dense demand table, for one or several target weeks."""
+    the dense demand table, for one or several target weeks.
+
+    With ``materialize`` the dense demand is checkpointed (see
+    :func:`checkpointed`): do so when several outputs read it, such as a
+    model and its actuals.
+    """
     weeks = target_weeks_of(settings, target_weeks)
     lines = window_sales(inputs.pos_lines, weeks, settings.weeks, settings.days_after)
     ingredient_lines = sales_to_ingredients(lines, inputs.recipes)
@@ -108,6 +125,8 @@ def demand_tables(inputs: Inputs, settings: Settings = DEFAULT, target_weeks=Non
     slots = slot_set(inputs.slot_grid)
     series = store_series(stores if stores is not None else inputs.stores, sd, weeks, settings.groups)
     demand = fill_slot_gaps(series, dates, slots, sd, settings.weeks, settings.days_after)
+    if materialize:
+        demand = checkpointed(demand)
     return DemandTables(lines, ingredient_lines, sd, dates, slots, series, demand)
 
 
@@ -159,6 +178,6 @@ def plan_production(model: DataFrame, demand: DataFrame, settings: Settings = DE
 def weekly_plan(inputs: Inputs, settings: Settings = DEFAULT) -> DataFrame:
     """Raw tables to the cooking plan of the target week, as one lazy plan."""
     stores = inputs.stores
-    tables = demand_tables(inputs, settings, stores=stores)
+    tables = demand_tables(inputs, settings, stores=stores, materialize=True)
     model = build_model(tables.demand, stores, settings)
     return plan_production(model, tables.demand, settings)
