@@ -81,13 +81,16 @@ def ingest_pos_lines(
     to a quarantine table.
 
     Dynamic partition overwrite replaces exactly the dates a run writes, so a
-    rerun over the same input never duplicates lines.
+    rerun over the same input never duplicates lines. Rows are rebalanced by
+    date before the write: adaptive execution clusters each date into few
+    files and splits a date too large for one task, so a busy trading day is
+    written by several tasks rather than one.
     """
     spark = pos.sparkSession
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     (
         valid_lines(pos)
-        .repartition("business_date")
+        .hint("rebalance", "business_date")
         .write.mode("overwrite")
         .partitionBy("business_date")
         .parquet(clean_path)
