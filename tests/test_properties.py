@@ -66,3 +66,24 @@ def test_partition_count_does_not_matter(spark):
     a = a.sort_values(key).reset_index(drop=True)
     b = b.sort_values(key).reset_index(drop=True)
     assert a.equals(b)
+
+
+def test_sweep_at_the_planning_coefficient_matches_the_plan(spark):
+    root = data_dir("sf0.001")
+    sweep = jobs.coefficient_sweep(spark, root).where(F.col("coefficient") == 0.78)
+    plan = jobs.weekly_plan(spark, root).groupBy("product_group").agg(
+        F.sum("qty").alias("demand"), F.sum("cook").alias("cooked"), F.sum("top_up").alias("topped_up"),
+        F.sum("short").alias("short"))
+    got = {r.product_group: tuple(r)[2:] for r in sweep.collect()}
+    want = {r.product_group: tuple(r)[1:] for r in plan.collect()}
+    assert got == want
+    assert jobs.coefficient_sweep(spark, root).select("coefficient").distinct().count() == 5
+
+
+def test_backtest_week_of_the_plan_equals_the_error_report(spark):
+    root = data_dir("sf0.001")
+    backtest = jobs.rolling_backtest(spark, root)
+    latest = backtest.where(F.col("target_week") == "2016-05-01").drop("target_week")
+    report = jobs.forecast_error_report(spark, root)
+    assert latest.exceptAll(report).count() == 0 and report.exceptAll(latest).count() == 0
+    assert backtest.select("target_week").distinct().count() == 5
