@@ -97,8 +97,7 @@ def checkpointed(df: DataFrame) -> DataFrame:
 
     The lineage is cut, so a lost executor re-reads the rows instead of
     recomputing them from raw sales, and every later consumer shares one
-    computation. The written rows keep their partitioning, so windows and
-    groupings on the same key need no further shuffle.
+    computation.
     """
     shared_dir(df.sparkSession)
     return df.checkpoint(eager=True)
@@ -126,7 +125,9 @@ def demand_tables(inputs: Inputs, settings: Settings = DEFAULT, target_weeks=Non
     series = store_series(stores if stores is not None else inputs.stores, sd, weeks, settings.groups)
     demand = fill_slot_gaps(series, dates, slots, sd, settings.weeks, settings.days_after)
     if materialize:
-        demand = checkpointed(demand)
+        # The checkpointed rows are clustered by series again (a shuffle of
+        # the bounded table), so the seasonal and trailing windows reuse it.
+        demand = cluster_by_series(checkpointed(demand))
     return DemandTables(lines, ingredient_lines, sd, dates, slots, series, demand)
 
 
