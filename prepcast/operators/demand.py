@@ -147,19 +147,34 @@ def assign_target_weeks(
     return df.withColumn("target_week", F.explode(inside))
 
 
-def store_series(
-    stores: DataFrame, demand: DataFrame, target_weeks, groups=PRODUCT_GROUPS
-) -> DataFrame:
+def selling_stores(window_lines: DataFrame, recipes: DataFrame, target_weeks,
+                   weeks: int = 14, days_after: int = 8) -> DataFrame:
+    """``(target_week, store_id)`` of stores with a line of a recipe item in
+    the week's model window: the stores that have demand.
+
+    Resends do not change which stores sold, so ``window_lines`` may be the
+    filtered feed before deduplication. Only store, item and date are read;
+    the recipe items are broadcast behind a size check, and the distinct
+    pairs are combined within each task before any shuffle.
+    """
+    items = broadcast_bounded(recipes.select("item_id").distinct(), MAX_BROADCAST_RECIPES)
+    days = (
+        window_lines.select("store_id", "item_id", "business_date")
+        .join(items, "item_id", "left_semi")
+        .select("store_id", "business_date")
+        .distinct()
+    )
+    return assign_target_weeks(days, target_weeks, weeks, days_after).select("target_week", "store_id").distinct()
+
+
+def store_series(stores: DataFrame, selling: DataFrame, target_weeks, groups=PRODUCT_GROUPS) -> DataFrame:
     """Series ``(target_week, store_id, product_group)``: stores with hours and
-    stores with demand, each in every product group."""
+    stores with demand (``selling``, see :func:`selling_stores`), each in every
+    product group."""
     weeks = F.array(*[as_date(t) for t in target_weeks])
     with_hours = stores.select(F.explode(weeks).alias("target_week"), "store_id")
-    # Selling stores are read with their units, so this branch keeps the same
-    # aggregation as the demand rows and Spark reuses its shuffle instead of
-    # deduplicating and aggregating the sales a second time.
-    selling = demand.groupBy("target_week", "store_id").agg(F.sum("qty").alias("_units")).drop("_units")
     return (
-        with_hours.unionByName(selling)
+        with_hours.unionByName(selling.select("target_week", "store_id"))
         .distinct()
         .select("target_week", "store_id", F.explode(F.array(*[F.lit(g) for g in groups])).alias("product_group"))
     )

@@ -24,7 +24,7 @@ from pyspark.sql import Column
 
 from prepcast.operators.demand import (
     SERIES, assign_target_weeks, date_set, fill_slot_gaps, sales_to_ingredients, slot_demand,
-    slot_set, store_series, window_bounds, window_sales,
+    selling_stores, slot_set, store_series, window_bounds, window_sales,
 )
 from prepcast.operators.model import hours_factor, trailing_denominator
 from prepcast.operators.planning import (
@@ -122,7 +122,8 @@ def demand_tables(inputs: Inputs, settings: Settings = DEFAULT, target_weeks=Non
     dated = inputs.pos_lines.where(is_valid_line() & F.col("business_date").between(F.lit(lo), F.lit(hi)))
     dates = date_set(dated)
     slots = slot_set(inputs.slot_grid)
-    series = store_series(stores if stores is not None else inputs.stores, sd, weeks, settings.groups)
+    selling = selling_stores(dated, inputs.recipes, weeks, settings.weeks, settings.days_after)
+    series = store_series(stores if stores is not None else inputs.stores, selling, weeks, settings.groups)
     demand = fill_slot_gaps(series, dates, slots, sd, settings.weeks, settings.days_after)
     if materialize:
         # The checkpointed rows are clustered by series again (a shuffle of
