@@ -87,3 +87,36 @@ def test_backtest_week_of_the_plan_equals_the_error_report(spark):
     report = jobs.forecast_error_report(spark, root)
     assert latest.exceptAll(report).count() == 0 and report.exceptAll(latest).count() == 0
     assert backtest.select("target_week").distinct().count() == 5
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_week_ahead_forecast_ignores_sales_of_the_week(spark, scale):
+    """Lines dated from the target week on are moved to an item without a
+    recipe, which keeps the calendar and the lines but empties their demand:
+    the target week's forecast must not change."""
+    from prepcast.operators.seasonal import target_week_rows
+    from prepcast.plans.weekly import Inputs, demand_tables, forecast_rows
+    from prepcast.settings import DEFAULT
+
+    inputs = Inputs.read(spark, data_dir(scale))
+    ids = (inputs.pos_lines.select("item_id").unionByName(inputs.menu_lines.select("item_id"))
+           .unionByName(inputs.campaign_lines.select("item_id")))
+    no_recipe = ids.agg(F.max("item_id") + 1).first()[0]
+    changed = Inputs(
+        inputs.pos_lines.withColumn(
+            "item_id",
+            F.when((F.col("business_date") >= F.lit(DEFAULT.target_week)) & F.col("item_id").isNotNull(),
+                   F.lit(no_recipe)).otherwise(F.col("item_id"))),
+        inputs.menu_lines, inputs.campaign_lines, inputs.slot_grid, inputs.store_hours_raw,
+        inputs.weekday_slot_grid)
+    # Stores must not depend on week-T sales either: both runs take them from the hours file.
+    stores = inputs.stores
+    cols = ["store_id", "product_group", "business_date", "hour", "slot", "forecast_tenths"]
+
+    def forecast(i):
+        t = demand_tables(i, DEFAULT, stores=stores)
+        return target_week_rows(forecast_rows(t.demand, DEFAULT)).select(*cols)
+
+    a, b = forecast(inputs), forecast(changed)
+    assert a.count() > 0
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
