@@ -39,10 +39,13 @@ def _inputs(spark: SparkSession, root: str) -> Inputs:
     return Inputs.read(spark, root)
 
 
-def _tables(spark: SparkSession, root: str):
+def _tables(spark: SparkSession, root: str, reuse: bool = False):
+    """Inputs, stores and demand tables. With ``reuse`` (jobs that read the
+    dense demand in several branches, such as a model and its actuals) the
+    dense demand is checkpointed once instead of recomputed per branch."""
     inputs = _inputs(spark, root)
     stores = inputs.stores
-    return inputs, stores, demand_tables(inputs, S, stores=stores, materialize=True)
+    return inputs, stores, demand_tables(inputs, S, stores=stores, materialize=reuse)
 
 
 def _forecast(spark: SparkSession, root: str) -> DataFrame:
@@ -56,7 +59,7 @@ def _model(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _aligned(spark: SparkSession, root: str) -> DataFrame:
-    _, stores, t = _tables(spark, root)
+    _, stores, t = _tables(spark, root, reuse=True)
     model = build_model(t.demand, stores, S)
     return pl.align_forecast_actuals(model, pl.target_week_actuals(t.demand))
 
@@ -297,7 +300,7 @@ def demand_anomalies(spark: SparkSession, root: str) -> DataFrame:
 
 def forecast_error_report(spark: SparkSession, root: str) -> DataFrame:
     """Target-week forecast against actual demand, per series."""
-    _, _, t = _tables(spark, root)
+    _, _, t = _tables(spark, root, reuse=True)
     forecast = se.target_week_rows(forecast_rows(t.demand, S))
     actuals = se.target_week_rows(t.demand)
     return rp.forecast_error_report(forecast, actuals).select(
@@ -326,7 +329,7 @@ def rolling_backtest(spark: SparkSession, root: str) -> DataFrame:
 def learned_demand_regression(spark: SparkSession, root: str) -> DataFrame:
     """Target-week slot forecast of a regression on calendar and history,
     next to the seasonal forecast and the actual demand."""
-    _, _, t = _tables(spark, root)
+    _, _, t = _tables(spark, root, reuse=True)
     return rg.learned_demand_regression(t.demand, forecast_rows(t.demand, S), S.weeks)
 
 
@@ -510,7 +513,7 @@ def export_store_text(spark: SparkSession, root: str) -> DataFrame:
 
 def completeness_audit(spark: SparkSession, root: str) -> DataFrame:
     """Row counts per stage and store against the expected bounds."""
-    _, stores, t = _tables(spark, root)
+    _, stores, t = _tables(spark, root, reuse=True)
     profile = se.demand_profile(se.seasonal_stats(t.demand, S.weeks))
     counts = (
         rp.stage_counts("demand", t.demand)
@@ -528,7 +531,7 @@ SWEEP_COEFFICIENTS = [0.6, 0.7, 0.78, 0.9, 1.0]
 def coefficient_sweep(spark: SparkSession, root: str) -> DataFrame:
     """The target week replanned under several coefficients, in one plan keyed
     by coefficient: forecasts are shared, factors and ledgers are per value."""
-    _, stores, t = _tables(spark, root)
+    _, stores, t = _tables(spark, root, reuse=True)
     model = build_model(t.demand, stores, S, coefficients=SWEEP_COEFFICIENTS)
     actuals = pl.target_week_actuals(t.demand).withColumn(
         "coefficient", F.explode(F.array(*[F.lit(float(c)) for c in SWEEP_COEFFICIENTS])))
