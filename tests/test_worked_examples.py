@@ -153,3 +153,19 @@ def test_anomaly_needs_three_deviations(spark):
     odd = [(T, 2, "E", d, h, s, w, q) for (_, _, _, d, h, s, w, q) in _series_rows([1, 3, 1, 3, 6])]
     flagged = demand_anomalies(spark.createDataFrame(calm + odd, DEMAND), k=3, min_obs=4).collect()
     assert [(r.store_id, r.qty) for r in flagged] == [(2, 6)]
+
+
+def test_selling_stores_are_stores_with_recipe_demand_in_the_window(spark):
+    """Made-up lines: store 1 sells a recipe item in the window (twice, as a
+    resend), store 2 only an item without a recipe, store 3 a recipe item
+    before the window. Only store 1 has demand."""
+    from prepcast.operators.demand import selling_stores
+
+    recipes = spark.createDataFrame([(11, 1, "E", 2), (11, 1, "T", 0)],
+                                    "item_id long, ingredient_id long, product_group string, qty long")
+    lines = spark.createDataFrame(
+        [(1, 11, dt.date(2016, 4, 20)), (1, 11, dt.date(2016, 4, 20)), (2, 99, dt.date(2016, 4, 20)),
+         (3, 11, dt.date(2016, 1, 2))],
+        "store_id long, item_id long, business_date date")
+    got = [(r.target_week, r.store_id) for r in selling_stores(lines, recipes, [T]).collect()]
+    assert got == [(T, 1)]
