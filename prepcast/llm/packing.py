@@ -7,6 +7,7 @@ each range of the curve is cut into full sequences.
 
 from __future__ import annotations
 
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -21,9 +22,9 @@ from prepcast.llm.tables import stored
 # Dimensions of the curve and bits for each: keys stay below 2**40.
 DIMENSIONS, BITS = 4, 10
 # Buckets that token ids are hashed to, and the seed of their projection.
-BUCKETS, SEED = 1 << 14, 7
+BUCKETS, SEED = 1 << 10, 7
 # Words whose ids a task remembers.
-REMEMBERED_WORDS = 1_000_000
+REMEMBERED_WORDS = 250_000
 
 
 def hilbert_keys(cells: np.ndarray, bits: int) -> np.ndarray:
@@ -69,8 +70,8 @@ def _encoder(tokenizer_json: str, end_id: int):
         if len(known) > REMEMBERED_WORDS:
             known.clear()
         new = list({word for words in split for word in words if word not in known})
-        for start in range(0, len(new), 20_000):
-            some = new[start : start + 20_000]
+        for start in range(0, len(new), 5_000):
+            some = new[start : start + 5_000]
             for word, found in zip(some, tokenizer.encode_batch_fast(some, add_special_tokens=False)):
                 known[word] = np.array(found.ids, "<u4").tobytes()
         return [np.frombuffer(b"".join([known[w] for w in words]) + end, "<u4") for words in split]
@@ -82,15 +83,11 @@ def _projection() -> np.ndarray:
     return np.random.default_rng(SEED).standard_normal((BUCKETS, DIMENSIONS)).astype(np.float32)
 
 
-def _cells(ids: np.ndarray, projection: np.ndarray) -> np.ndarray:
-    """Cell of one document: the projection of its token counts, of unit length, in 2**BITS steps."""
-    counts = np.bincount(ids % BUCKETS, minlength=BUCKETS) if len(ids) > 4 * BUCKETS else None
-    if counts is not None:
-        place = counts @ projection / np.sqrt((counts.astype(float) ** 2).sum())
-    else:
-        buckets, n = np.unique(ids % BUCKETS, return_counts=True)
-        place = n @ projection[buckets] / np.sqrt((n.astype(float) ** 2).sum())
-    return np.minimum(((np.tanh(place / 2) + 1) / 2 * (1 << BITS)).astype(np.int64), (1 << BITS) - 1)
+def _cells(documents: list[np.ndarray], projection: np.ndarray) -> np.ndarray:
+    """Cell of each document: the projection of its token counts, of unit length, in 2**BITS steps."""
+    counts = np.stack([np.bincount(ids % BUCKETS, minlength=BUCKETS) for ids in documents]).astype(np.float32)
+    places = counts @ projection / np.linalg.norm(counts, axis=1, keepdims=True)
+    return np.minimum(((np.tanh(places / 2) + 1) / 2 * (1 << BITS)).astype(np.int64), (1 << BITS) - 1)
 
 
 def _curve_order(docs: DataFrame, tokenizer_json: str, end_id: int) -> DataFrame:
@@ -105,7 +102,7 @@ def _curve_order(docs: DataFrame, tokenizer_json: str, end_id: int) -> DataFrame
             for start in range(0, batch.num_rows, 500):
                 part = batch.slice(start, 500)
                 ids = encoder(part.column(1).to_pylist())
-                places = hilbert_keys(np.array([_cells(x, projection) for x in ids]), BITS)
+                places = hilbert_keys(_cells(ids, projection), BITS)
                 small = all(int(x.max()) < 1 << 16 for x in ids)
                 packed = [(x.astype("<u2") if small else x).tobytes() for x in ids]
                 yield pa.RecordBatch.from_arrays(
