@@ -51,8 +51,9 @@ def rejection_reason() -> Column:
 
 
 def drop_resends(lines: DataFrame) -> DataFrame:
-    """Keep one copy of each ``line_id``; resends are identical copies."""
-    return lines.dropDuplicates(["line_id"])
+    """Keep one copy of each ``line_id``; resends are identical copies, so whole
+    rows are compared, which needs no sort."""
+    return lines.distinct()
 
 
 def valid_lines(pos: DataFrame, columns: list[str] | None = None) -> DataFrame:
@@ -86,18 +87,18 @@ def ingest_pos_lines(
     files and splits a date too large for one task, so a busy trading day is
     written by several tasks rather than one.
     """
-    spark = pos.sparkSession
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     (
         valid_lines(pos)
         .hint("rebalance", "business_date")
         .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
         .partitionBy("business_date")
         .parquet(clean_path)
     )
     (
         quarantined_lines(pos)
         .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
         .partitionBy("business_date")
         .parquet(quarantine_path)
     )

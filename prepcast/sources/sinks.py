@@ -13,20 +13,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
-def _dynamic(df: DataFrame) -> None:
-    df.sparkSession.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-
-
 def replace_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
     """Write ``df`` partitioned by ``partition_by``, replacing only those partitions.
 
     Rows are clustered by the partition columns first, so each partition is
     written by one task into one file.
     """
-    _dynamic(df)
     (
         df.repartition(*partition_by)
         .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_by)
         .parquet(path)
     )
@@ -102,13 +98,15 @@ def export_table(df: DataFrame, path: str, store_col: str, order_by: list[str],
     """Write ``text_col`` as plain-text lines, one ordered file per store.
 
     All rows of a store go to one task and are sorted there, so the store's
-    folder holds a single file with its lines in order.
+    folder holds a single file with its lines in order. Stores that ``df`` does
+    not hold keep their files.
     """
     (
         df.repartition(store_col)
         .sortWithinPartitions(store_col, *order_by)
         .select(store_col, text_col)
         .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
         .partitionBy(store_col)
         .text(path)
     )
