@@ -36,22 +36,11 @@ def target_week_actuals(demand: DataFrame, days: int = 9) -> DataFrame:
 
 
 def align_forecast_actuals(model: DataFrame, actuals: DataFrame, series: list[str] = SERIES) -> DataFrame:
-    """Pairs every model row with the actual demand of the same key (0 if none).
-
-    Pairing is by key. Both sides are clustered by series already, so the
-    pairing is a union and a per-key aggregate in place, not a shuffle join.
-    """
+    """Pairs every model row with the actual demand of the same key (0 if none)."""
     key = [*series, "business_date", "hour", "slot"]
-    m = model.withColumn("_model", F.lit(True)).withColumn("_qty", F.lit(None).cast("long"))
-    a = actuals.select(*key, F.col("qty").alias("_qty")).withColumn("_model", F.lit(False))
-    rows = m.unionByName(a, allowMissingColumns=True)
+    sold = actuals.groupBy(*key).agg(F.sum("qty").alias("_qty"))
     carried = [c for c in model.columns if c not in key]
-    paired = rows.groupBy(*key).agg(
-        F.max("_model").alias("_model"),
-        F.coalesce(F.sum("_qty"), F.lit(0)).cast("long").alias("qty"),
-        *[F.first(c, ignorenulls=True).alias(c) for c in carried],
-    )
-    return paired.where("_model").drop("_model")
+    return model.join(sold, key, "left").select(*key, F.coalesce("_qty", F.lit(0)).cast("long").alias("qty"), *carried)
 
 
 def _with_lookups(aligned: DataFrame, lead: int, series: list[str]) -> DataFrame:
@@ -186,9 +175,10 @@ def settle_series(rows: pd.DataFrame, batch: int = 4, hold_slots: int | None = N
     Per slot: ``cook = batch_round(max(target_u - U*carry_prev, 0))``;
     ``on_hand = carry_prev + cook``; a top-up of ``next_batch(retarget_u)``
     when stock covers under half of demand; unmet demand is ``short`` and lost.
-    With ``hold_slots`` stock older than the holding time is discarded as
-    ``waste``: only production of this slot and the ``hold_slots - 1`` before
-    it may be carried.
+    With ``hold_slots`` stock lasts that many slots, counting the one it was
+    made in, and what is left of it at the end of its last slot is ``waste``:
+    only production of the last ``hold_slots - 1`` slots, this one included,
+    may be carried.
     """
     rows = rows.sort_values(ORDER, kind="stable").reset_index(drop=True)
     target = rows["target_u"].astype("int64").tolist()
@@ -206,7 +196,7 @@ def settle_series(rows: pd.DataFrame, batch: int = 4, hold_slots: int | None = N
         made.append(c + extra)
         w = 0
         if hold_slots is not None:
-            fresh = sum(made[-hold_slots:])
+            fresh = sum(made[max(0, i + 2 - hold_slots):])
             w = max(net - fresh, 0)
         carry = max(net, 0) - w
         cook[i], on_hand[i], top_up[i], carry_out[i], short[i], waste[i] = c, have, extra, carry, max(-net, 0), w
@@ -395,13 +385,13 @@ FROM ledger GROUP BY ALL
 """)
 
 # The expiry ledger as a recursive query; the state keeps the production of
-# the last two slots, so fresh stock is this slot's and theirs (hold of 3).
+# the last slot, so fresh stock is this slot's and its (hold of 3).
 EXPIRY_STEP = ("expiry", """
 SELECT * FROM (
-  WITH RECURSIVE l(store_id, product_group, j, cook, on_hand, top_up, carry, short, waste, p0, p1) AS (
+  WITH RECURSIVE l(store_id, product_group, j, cook, on_hand, top_up, carry, short, waste, p0) AS (
     SELECT store_id, product_group, j, cook, on_hand, top_up,
            GREATEST(net, 0) - GREATEST(net - (cook + top_up), 0), GREATEST(-net, 0),
-           GREATEST(net - (cook + top_up), 0), cook + top_up, 0
+           GREATEST(net - (cook + top_up), 0), cook + top_up
     FROM (
       SELECT s.*, s.on_hand + s.top_up - s.qty AS net FROM (
         SELECT p.store_id, p.product_group, p.j, p.qty, c.cook, c.cook AS on_hand,
@@ -414,13 +404,13 @@ SELECT * FROM (
     )
     UNION ALL
     SELECT store_id, product_group, j, cook, on_hand, top_up,
-           GREATEST(net, 0) - GREATEST(net - (cook + top_up + p0 + p1), 0), GREATEST(-net, 0),
-           GREATEST(net - (cook + top_up + p0 + p1), 0), cook + top_up, p0
+           GREATEST(net, 0) - GREATEST(net - (cook + top_up + p0), 0), GREATEST(-net, 0),
+           GREATEST(net - (cook + top_up + p0), 0), cook + top_up
     FROM (
       SELECT s.*, s.on_hand + s.top_up - s.qty AS net FROM (
         SELECT p.store_id, p.product_group, p.j, p.qty, c.cook, l.carry + c.cook AS on_hand,
                CASE WHEN 2 * (l.carry + c.cook) < p.qty THEN 4 * (p.retarget_u // 400000 + 1) ELSE 0 END AS top_up,
-               l.p0, l.p1
+               l.p0
         FROM l JOIN plan_input p ON p.store_id = l.store_id AND p.product_group = l.product_group AND p.j = l.j + 1,
              LATERAL (SELECT CASE WHEN GREATEST(p.target_u - 100000 * l.carry, 0) > 100000
                                   THEN 4 * (GREATEST(p.target_u - 100000 * l.carry, 0) // 400000 + 1)

@@ -157,15 +157,12 @@ def forecast_error_report(forecast: DataFrame, actuals: DataFrame, series: list[
     """Per series: paired slots, forecast and actual totals in tenths, absolute error.
 
     Forecast and actual rows of the target week are paired by key, a missing
-    side counting 0. Both are clustered by series, so the pairing is a union
-    and an aggregate in place.
+    side counting 0.
     """
     key = [*series, "business_date", "hour", "slot"]
-    f = forecast.select(*key, F.col("forecast_tenths").alias("_f"), F.lit(None).cast("long").alias("_q"))
-    a = actuals.select(*key, F.lit(None).cast("long").alias("_f"), F.col("qty").alias("_q"))
-    paired = f.unionByName(a).groupBy(*key).agg(
-        F.coalesce(F.sum("_f"), F.lit(0)).alias("_f"), F.coalesce(F.sum("_q"), F.lit(0)).alias("_q")
-    )
+    f = forecast.groupBy(*key).agg(F.sum("forecast_tenths").alias("_f"))
+    a = actuals.groupBy(*key).agg(F.sum("qty").alias("_q"))
+    paired = f.join(a, key, "full").fillna(0, ["_f", "_q"])
     return paired.groupBy(*series).agg(
         F.count(F.lit(1)).cast("long").alias("slots"),
         F.sum("_f").cast("long").alias("forecast_tenths"),

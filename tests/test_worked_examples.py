@@ -121,16 +121,11 @@ def test_ledger(spark):
 
 
 def test_expiry_ledger_discards_old_stock(spark):
-    """Fresh stock is the production of this slot and the two before it
-    (hold of 3). A tenth slot with no production and a demand of 1 discards
-    the 4 units left from slot 7; earlier slots discard nothing."""
-    targets = _targets(spark).unionByName(
-        spark.createDataFrame([(T, 1, "E", T, 12, 9, 0, 0, 1)], _targets(spark).schema))
-    plan = expiry_ledger(targets, 4, 3).orderBy("slot").collect()
-    assert [(r.carry, r.waste) for r in plan[:9]] == [(row[6], 0) for row in LEDGER]
-    assert (plan[9].on_hand, plan[9].carry, plan[9].waste, plan[9].short) == (5, 0, 4, 0)
-    total = sum(r.cook + r.top_up for r in plan)
-    assert total == sum(r.qty - r.short + r.waste for r in plan) + plan[-1].carry
+    """Stock lasts three slots: of 8 units made in the first, one sold in each,
+    the 5 left at the end of the third are waste."""
+    rows = [(T, 1, "E", T, 12, slot, target, 0, 1) for slot, target in enumerate([400_000, 0, 0])]
+    plan = expiry_ledger(spark.createDataFrame(rows, _targets(spark).schema), 4, 3).orderBy("slot").collect()
+    assert [(r.cook + r.top_up, r.carry, r.waste) for r in plan] == [(8, 7, 0), (0, 6, 0), (0, 0, 5)]
 
 
 def test_ingredient_share_and_major_ingredients(spark):
