@@ -62,14 +62,8 @@ def exact_duplicates(docs: DataFrame, salts: int = SALTS) -> DataFrame:
 def drop_exact_duplicates(docs: DataFrame, salts: int = SALTS) -> DataFrame:
     """``docs``, all columns, with one row for each different text: that of the smallest doc_id."""
     texts = docs.select("doc_id", one_spaced(F.col("text")).alias("text")).withColumn("digest", _digest(F.col("text")))
-    stay = combine_copies(texts, salts).select(F.col("keep_id").alias("__keep_id"), F.col("digest").alias("__digest"))
-    own = docs.withColumn("__own", _digest(one_spaced(F.col("text"))))
-    return (
-        own.join(
-            stay,
-            own["doc_id"].eqNullSafe(stay["__keep_id"]) & (own["__own"] == stay["__digest"]),
-            "left_semi",
-        )
-        .dropDuplicates(["doc_id", "__own"])
-        .drop("__own")
-    )
+    # Plain columns as keys (null ids have one too), so that the join's partitions serve the last step as well.
+    key = lambda name: F.coalesce(F.concat(F.lit("="), F.col(name).cast("string")), F.lit(""))
+    stay = combine_copies(texts, salts).select(key("keep_id").alias("__id"), F.col("digest").alias("__digest"))
+    own = docs.withColumn("__id", key("doc_id")).withColumn("__digest", _digest(one_spaced(F.col("text"))))
+    return own.join(stay, ["__id", "__digest"], "left_semi").dropDuplicates(["__id", "__digest"]).drop("__id", "__digest")
