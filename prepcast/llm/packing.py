@@ -7,8 +7,10 @@ each range of the curve is cut into full sequences.
 
 from __future__ import annotations
 
+import re
 from array import array
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +26,13 @@ DIMENSIONS, BITS = 4, 10
 # Buckets that token ids are hashed to, and the seed of their projection.
 BUCKETS, SEED = 1 << 10, 7
 # Words whose ids a task remembers.
-REMEMBERED_WORDS = 250_000
+REMEMBERED_WORDS = 500_000
+# Letters outside ASCII that are one character in either case, and words of plain
+# letters with ASCII marks around them. The apostrophe may join letters and the bar
+# may belong to a special token, so words with either are left out.
+ACCENTED = "ÀÁÂÃÄÅÆÇÈÉÊËÌÍÎÏÐÑÒÓÔÕÖØÙÚÛÜÝÞ"
+_MARKS = r"([!-&(-/:-@\[-`{}~]*)"
+PLAIN_WORD = re.compile(f"{_MARKS}([A-Za-z{ACCENTED}{ACCENTED.lower()}ß]+){_MARKS}")
 
 
 def hilbert_keys(cells: np.ndarray, bits: int) -> np.ndarray:
@@ -53,6 +61,32 @@ def hilbert_keys(cells: np.ndarray, bits: int) -> np.ndarray:
     return key
 
 
+def _plain_word_ids(tokenizer):
+    """A function from a part of a plain word to its ids, or None.
+
+    For letters or marks alone, a tokenizer that lower-cases text and splits marks
+    from letters only has to merge bytes; its general path would spend most of its
+    time on Unicode rules that leave such words as they are. None if the tokenizer
+    works in another way.
+    """
+    from tokenizers import pre_tokenizers
+
+    as_bytes = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+    bytes_of = str.maketrans({c: as_bytes.pre_tokenize_str(c)[0][0] for c in ACCENTED.lower() + "ß"})
+    special = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
+    if tokenizer.normalizer is None or tokenizer.pre_tokenizer is None or any(map(PLAIN_WORD.fullmatch, special)):
+        return None
+    split = tokenizer.pre_tokenizer.pre_tokenize_str(tokenizer.normalizer.normalize_str("(ÄbC?!"))
+    if [part for part, _ in split] != ["(", "äbc".translate(bytes_of), "?!"]:
+        return None
+    merge = tokenizer.model.tokenize
+
+    def ids(part: str) -> bytes:
+        return array("I", [token.id for token in merge(part if part.isascii() else part.translate(bytes_of))]).tobytes()
+
+    return ids
+
+
 def _encoder(tokenizer_json: str, end_id: int):
     """A function from a text to its ids, with ``end_id`` last.
 
@@ -62,19 +96,39 @@ def _encoder(tokenizer_json: str, end_id: int):
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_str(tokenizer_json)
+    part_ids = _plain_word_ids(tokenizer)
     known: dict[str, bytes] = {}
     end = np.array([end_id], "<u4").tobytes()
 
+    def ids_of_part(part: str) -> bytes:
+        ids = known.get(part)
+        if ids is None:
+            ids = known[part] = part_ids(part)
+        return ids
+
+    def learn(words: set[str]) -> None:
+        others = []
+        for word in words:
+            plain = PLAIN_WORD.fullmatch(word) if part_ids else None
+            if plain is None:
+                others.append(word)
+                continue
+            before, letters, after = plain.groups()
+            ids = ids_of_part(letters.lower())
+            if before or after:
+                ids = ids_of_part(before) + ids + ids_of_part(after)
+            known[word] = ids
+        for start in range(0, len(others), 5_000):
+            some = others[start : start + 5_000]
+            for word, found in zip(some, tokenizer.encode_batch_fast(some, add_special_tokens=False)):
+                known[word] = np.array(found.ids, "<u4").tobytes()
+
     def encode(texts: list[str | None]) -> list[np.ndarray]:
         split = [(text or "").replace("\n", " ").split(" ") for text in texts]
         if len(known) > REMEMBERED_WORDS:
             known.clear()
-        new = list({word for words in split for word in words if word not in known})
-        for start in range(0, len(new), 5_000):
-            some = new[start : start + 5_000]
-            for word, found in zip(some, tokenizer.encode_batch_fast(some, add_special_tokens=False)):
-                known[word] = np.array(found.ids, "<u4").tobytes()
-        return [np.frombuffer(b"".join([known[w] for w in words]) + end, "<u4") for words in split]
+        learn(set(chain.from_iterable(split)).difference(known))
+        return [np.frombuffer(b"".join(map(known.__getitem__, words)) + end, "<u4") for words in split]
 
     return encode
 

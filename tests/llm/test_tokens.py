@@ -14,7 +14,7 @@ from prepcast.llm.language import forward_backward, identify_languages, train, t
 from prepcast.llm.lattice_lm import Lattice, score_documents
 from prepcast.llm.length_histogram import context_limits, encoded_lengths
 from prepcast.llm.license_scan import NOTICES, license_notices
-from prepcast.llm.packing import hilbert_keys, pack_documents
+from prepcast.llm.packing import _encoder, hilbert_keys, pack_documents
 from tests.llm.conftest import made_up_texts
 
 
@@ -31,6 +31,19 @@ def test_hilbert_curve_visits_neighbours():
     assert (steps == 1).all()
 
 
+def test_words_encoded_apart_equal_whole_texts():
+    from tokenizers import Tokenizer
+
+    content = tokenizer_file("word_bpe_49k.json").decode()
+    tokenizer = Tokenizer.from_str(content)
+    rng = random.Random(3)
+    letters = "aBzÉßÿŸİıσΣ\u0301'’._-!<|>5²ªµ\x85\xa0\t\r \n"  # made-up mixtures of every kind of character
+    texts = ["".join(rng.choices(letters, k=12)) for _ in range(3000)]
+    texts += ["<|endoftext|>", "a<|endoftext|>b", "IT'S.", "don't.'", "(Äb)", "", None]
+    for text, ids in zip(texts, _encoder(content, 2)(texts)):
+        assert ids.tolist() == tokenizer.encode(text or "", add_special_tokens=False).ids + [2]
+
+
 def test_packing_is_an_exact_round_trip(odd_docs, no_docs):
     from tokenizers import Tokenizer
 
