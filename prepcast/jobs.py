@@ -274,12 +274,13 @@ def demand_profile(spark: SparkSession, root: str) -> DataFrame:
     return se.demand_profile(se.seasonal_stats(t.demand, S.weeks)).select(*DEMAND_OUT, "avg_tenths")
 
 
-def persist_profile(spark: SparkSession, root: str) -> DataFrame:
-    """Stores the profile per store, replacing the stores written."""
-    inputs = _inputs(spark, root)
-    out = run_dir(spark, "profile")
-    demand = st.write_demand(inputs, f"{out}/demand", S)
-    return st.write_profile(demand, f"{out}/profile", S).select(*DEMAND_OUT, "avg_tenths")
+def persist_profile(spark: SparkSession, root: str, out: str | None = None,
+                    store_ids: list[int] | None = None) -> DataFrame:
+    """Stores the profile per store below ``out`` (by default a new folder),
+    replacing all stores or those in ``store_ids``; returns the rows written."""
+    out = out or run_dir(spark, "profile")
+    demand = st.write_demand(_inputs(spark, root), f"{out}/demand", S, store_ids)
+    return st.write_profile(demand, f"{out}/profile", S, store_ids).select(*DEMAND_OUT, "avg_tenths")
 
 
 def week_ahead_forecast(spark: SparkSession, root: str) -> DataFrame:
@@ -375,13 +376,14 @@ def slot_sequence(spark: SparkSession, root: str) -> DataFrame:
         "store_id", "product_group", "seq", "business_date", "hour", "slot", "forecast_tenths")
 
 
-def build_weekly_model(spark: SparkSession, root: str) -> DataFrame:
-    """Builds and stores next week's model (with profile and audit); returns the
-    stored model rows."""
-    inputs = _inputs(spark, root)
-    out = run_dir(spark, "model")
-    paths = st.run_model_only(spark, inputs, out, S)
-    return read_stored_model(spark, paths["model"], st.MODEL_SCHEMA, S.target_week).select(*MODEL_COLUMNS)
+def build_weekly_model(spark: SparkSession, root: str, out: str | None = None,
+                       store_ids: list[int] | None = None) -> DataFrame:
+    """Builds and stores next week's model (with profile and audit) below ``out``,
+    by default a new folder; returns the stored model rows. ``store_ids`` limits
+    what is rebuilt: the stored rows of other stores stay."""
+    out = out or run_dir(spark, "model")
+    st.build_stored_model(_inputs(spark, root), out, S, store_ids)
+    return read_stored_model(spark, f"{out}/model", st.MODEL_SCHEMA, S.target_week, store_ids).select(*MODEL_COLUMNS)
 
 
 def write_model(spark: SparkSession, root: str) -> DataFrame:
@@ -462,17 +464,23 @@ def waste_short_balance(spark: SparkSession, root: str) -> DataFrame:
         "store_id", "product_group", "business_date", "is_open", "waste", "short", "balance")
 
 
-def plan_production(spark: SparkSession, root: str) -> DataFrame:
-    """Reads the stored model and actual demand, stores the plan, returns it."""
-    inputs = _inputs(spark, root)
-    out = run_dir(spark, "plan")
-    paths = st.run_weekly(spark, inputs, out, S)
-    return st.read_plan(spark, paths["plan"], S.target_week).select(*PLAN_COLUMNS)
+def plan_production(spark: SparkSession, root: str, out: str | None = None,
+                    store_ids: list[int] | None = None) -> DataFrame:
+    """Stores and returns the plan made from the model and demand stored below
+    ``out``, for all stores or those in ``store_ids``. Without ``out`` the model
+    is built first, in a new folder."""
+    if out is None:
+        return weekly_plan(spark, root, store_ids=store_ids)
+    return st.plan_from_stored_model(spark, out, S, store_ids).select(*PLAN_COLUMNS)
 
 
-def weekly_plan(spark: SparkSession, root: str) -> DataFrame:
-    """Raw tables to the stored model and cooking plan in one run."""
-    return plan_production(spark, root)
+def weekly_plan(spark: SparkSession, root: str, out: str | None = None,
+                store_ids: list[int] | None = None) -> DataFrame:
+    """Raw tables to the stored model and cooking plan in one run, below ``out``
+    (by default a new folder), for all stores or those in ``store_ids``."""
+    out = out or run_dir(spark, "plan")
+    st.build_stored_model(_inputs(spark, root), out, S, store_ids)
+    return plan_production(spark, root, out, store_ids)
 
 
 def write_plan_wide(spark: SparkSession, root: str) -> DataFrame:

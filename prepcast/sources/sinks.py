@@ -28,25 +28,15 @@ def replace_partitions(df: DataFrame, path: str, partition_by: list[str]) -> Non
     )
 
 
-def replace_store_rows(df: DataFrame, path: str) -> None:
-    """Replace the stored rows of the stores in ``df``; other stores stay."""
-    replace_partitions(df, path, ["store_id"])
-
-
 def read_partitioned(
     spark: SparkSession, path: str, schema: StructType, where=None
 ) -> DataFrame:
     """Read a partitioned table with its declared schema, columns in schema order.
 
-    A missing table reads as empty. ``where`` is a filter on partition columns,
-    which prunes the folders scanned.
+    A missing table is an error; a week or store it does not hold gives no rows.
+    ``where`` is a filter on partition columns, which prunes the folders scanned.
     """
-    try:
-        df = spark.read.schema(schema).parquet(path)
-    except Exception as exc:  # a table never written holds no rows
-        if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
-            raise
-        df = spark.createDataFrame([], schema)
+    df = spark.read.schema(schema).parquet(path)
     if where is not None:
         df = df.where(where)
     return df.select(*schema.fieldNames())
