@@ -57,7 +57,7 @@ def _canon(v):
     if isinstance(v, float):
         if math.isnan(v):
             return None
-        return str(int(v)) if v.is_integer() else None
+        return str(int(v)) if v.is_integer() else repr(v)
     if isinstance(v, pd.Timestamp):
         return (v.tz_localize("UTC") if v.tzinfo is None else v.tz_convert("UTC")).isoformat()
     if isinstance(v, datetime.datetime):
@@ -72,15 +72,6 @@ def _canon(v):
     return str(v)
 
 
-def _is_fractional(col: pd.Series) -> bool:
-    vals = [v for v in col if isinstance(v, float) and not math.isnan(v)]
-    return any(not v.is_integer() for v in vals) or (
-        pd.api.types.is_float_dtype(col) and col.name in _FLOAT_NAMES)
-
-
-_FLOAT_NAMES: set[str] = set()
-
-
 def assert_same_rows(actual: pd.DataFrame, expected: pd.DataFrame, tol: float = 1e-6,
                      float_columns: tuple[str, ...] = ()) -> None:
     """Equal as multisets of rows; ``float_columns`` compared to ``tol``."""
