@@ -138,9 +138,13 @@ def _projection() -> np.ndarray:
 
 
 def _cells(documents: list[np.ndarray], projection: np.ndarray) -> np.ndarray:
-    """Cell of each document: the projection of its token counts, of unit length, in 2**BITS steps."""
+    """Cell of each document: the projection of its token counts, of unit length, in 2**BITS steps.
+
+    ``einsum`` keeps this small product in one thread: those of a matrix library
+    would go on spinning while the next texts are encoded.
+    """
     counts = np.stack([np.bincount(ids % BUCKETS, minlength=BUCKETS) for ids in documents]).astype(np.float32)
-    places = counts @ projection / np.linalg.norm(counts, axis=1, keepdims=True)
+    places = np.einsum("db,bk->dk", counts, projection) / np.linalg.norm(counts, axis=1, keepdims=True)
     return np.minimum(((np.tanh(places / 2) + 1) / 2 * (1 << BITS)).astype(np.int64), (1 << BITS) - 1)
 
 
