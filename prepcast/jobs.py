@@ -17,9 +17,13 @@ from prepcast.operators import planning as pl
 from prepcast.operators import recipes as rc
 from prepcast.operators import regression as rg
 from prepcast.operators import seasonal as se
+from prepcast.plans import orders as od
 from prepcast.plans import reports as rp
 from prepcast.plans import stored as st
-from prepcast.plans.weekly import MODEL_COLUMNS, PLAN_COLUMNS, Inputs, build_model, demand_tables, forecast_rows
+from prepcast.plans import tuning as tu
+from prepcast.plans.weekly import (
+    MODEL_COLUMNS, PLAN_COLUMNS, Inputs, build_model, checkpointed, demand_tables, forecast_rows,
+)
 from prepcast.plans.weekly import plan_production as plan_from_model
 from prepcast.settings import DEFAULT, run_dir
 from prepcast.sources import pos as ps
@@ -293,6 +297,13 @@ def next_week_slot_forecast(spark: SparkSession, root: str) -> DataFrame:
     return se.target_week_rows(_forecast(spark, root)).select(*FORECAST_OUT)
 
 
+def ingredient_order_list(spark: SparkSession, root: str) -> DataFrame:
+    """Units of each raw ingredient every store must order for the target week."""
+    _, _, t = _tables(spark, root)
+    week = se.target_week_rows(forecast_rows(t.demand, S))
+    return od.ingredient_order_list(week, t.ingredient_lines, read_table(spark, root, "ingredients"), S.target_week)
+
+
 def demand_anomalies(spark: SparkSession, root: str) -> DataFrame:
     """Demand rows far from their same-weekday history."""
     _, _, t = _tables(spark, root)
@@ -483,6 +494,29 @@ def weekly_plan(spark: SparkSession, root: str, out: str | None = None,
     return plan_production(spark, root, out, store_ids)
 
 
+def tune_coefficient(spark: SparkSession, root: str) -> DataFrame:
+    """Waste and shortage of past weeks per store and coefficient, the best one marked."""
+    balances = tu.coefficient_balances(_inputs(spark, root), tu.PAST_WEEKS, tu.CANDIDATES, S)
+    return tu.choose_coefficient(balances, S.coefficient).select(
+        "store_id", "coefficient", "waste", "short", "balance", "chosen")
+
+
+def replan_chosen_stores(spark: SparkSession, root: str, out: str | None = None,
+                         store_ids: list[int] | None = None) -> DataFrame:
+    """Plans stores again with their own tuned coefficient; returns the whole stored plan.
+
+    By default these are the stores whose best coefficient is not the usual one;
+    ``store_ids`` names others, and unknown ones are ignored. The week stored below
+    ``out`` is changed, or one made first in a new folder."""
+    if out is None:
+        out = run_dir(spark, "replan")
+        weekly_plan(spark, root, out)
+    best = tune_coefficient(spark, root).where("chosen").select("store_id", "coefficient")
+    chosen = F.col("coefficient") != S.coefficient if store_ids is None else F.col("store_id").isin(store_ids)
+    st.replan_stores(spark, _inputs(spark, root).stores, out, checkpointed(best.where(chosen)), tu.CANDIDATES, S)
+    return st.read_plan(spark, f"{out}/plan", S.target_week).select(*PLAN_COLUMNS, "coefficient")
+
+
 def write_plan_wide(spark: SparkSession, root: str) -> DataFrame:
     """The plan with both product groups side by side, stored per store."""
     from prepcast.sources.sinks import write_plan

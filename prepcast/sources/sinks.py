@@ -45,19 +45,21 @@ def read_partitioned(
 def write_model(
     model: DataFrame,
     path: str,
-    coefficient: float,
+    coefficient: float | None,
     tags: dict[str, str] | None = None,
 ) -> None:
     """Save a model per target week and store with its coefficient and tags.
 
+    With ``coefficient=None`` the rows keep the ``coefficient`` they carry.
     Rewriting a week and store replaces exactly those rows.
     """
     tag_items = []
     for k, v in sorted((tags or {}).items()):
         tag_items += [F.lit(str(k)), F.lit(str(v))]
     tag_map = F.create_map(*tag_items) if tag_items else F.create_map().cast("map<string,string>")
-    stored = model.withColumn("coefficient", F.lit(float(coefficient))).withColumn("tags", tag_map)
-    replace_partitions(stored, path, ["target_week", "store_id"])
+    if coefficient is not None:
+        model = model.withColumn("coefficient", F.lit(float(coefficient)))
+    replace_partitions(model.withColumn("tags", tag_map), path, ["target_week", "store_id"])
 
 
 def read_model(
