@@ -338,6 +338,18 @@ def rolling_backtest(spark: SparkSession, root: str) -> DataFrame:
         "abs_error_tenths")
 
 
+def regression_backtest(spark: SparkSession, root: str) -> DataFrame:
+    """Error of the regression's forecast over the backtest weeks, next to the seasonal one's."""
+    from datetime import date
+
+    weeks = [date.fromisoformat(w) for w in BACKTEST_WEEKS]
+    inputs = _inputs(spark, root)
+    t = demand_tables(inputs, S, target_weeks=weeks, stores=inputs.stores, materialize=True)
+    forecast = forecast_rows(t.demand, S)
+    learned = rg.regression_forecasts(t.demand, forecast, weeks, S.weeks)
+    return rp.regression_error_report(se.target_week_rows(forecast), learned, se.target_week_rows(t.demand))
+
+
 def learned_demand_regression(spark: SparkSession, root: str) -> DataFrame:
     """Target-week slot forecast of a regression on calendar and history,
     next to the seasonal forecast and the actual demand."""

@@ -171,6 +171,27 @@ def forecast_error_report(forecast: DataFrame, actuals: DataFrame, series: list[
     )
 
 
+def regression_error_report(forecast: DataFrame, learned: DataFrame, actuals: DataFrame,
+                            series: list[str] = SERIES) -> DataFrame:
+    """:func:`forecast_error_report` with squared errors, and the same sums for
+    the regression's forecast ``learned`` of the same keys."""
+    key = [*series, "business_date", "hour", "slot"]
+    both = forecast.select(*key, "forecast_tenths").join(learned, key, "left")
+    paired = both.join(actuals.select(*key, "qty"), key, "full").fillna(0, ["forecast_tenths", "regression_tenths", "qty"])
+    sold = F.col("qty") * 10
+    error, learned_error = F.col("forecast_tenths") - sold, F.col("regression_tenths") - sold
+    return paired.groupBy(*series).agg(
+        F.count(F.lit(1)).alias("slots"),
+        F.sum("forecast_tenths").alias("forecast_tenths"),
+        F.sum(sold).alias("actual_tenths"),
+        F.sum(F.abs(error)).alias("abs_error_tenths"),
+        F.sum(error * error).alias("sq_error"),
+        F.sum("regression_tenths").alias("regression_forecast_tenths"),
+        F.sum(F.abs(learned_error)).alias("regression_abs_error_tenths"),
+        F.sum(learned_error * learned_error).alias("regression_sq_error"),
+    )
+
+
 def sweep_summary(plan: DataFrame) -> DataFrame:
     """Per coefficient and product group: demand, units cooked, topped up and short."""
     return plan.groupBy("coefficient", "product_group").agg(

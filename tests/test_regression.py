@@ -7,6 +7,8 @@ import datetime as dt
 import numpy as np
 
 from prepcast.operators.regression import learned_demand_regression
+from prepcast import jobs
+from tests.conftest import assert_same_rows, data_dir
 
 
 def test_regression_recovers_a_stable_pattern(spark):
@@ -35,3 +37,13 @@ def test_regression_recovers_a_stable_pattern(spark):
     train_mean = np.mean([r[7] for r in rows if r[3] < t])
     baseline = np.abs(train_mean - out.qty).mean()
     assert err < 0.25 * baseline, (err, baseline)
+
+
+def test_backtest_equals_the_seasonal_one_and_keeps_its_bounds(spark):
+    root = data_dir("sf0.001")
+    found = jobs.regression_backtest(spark, root).toPandas()
+    seasonal = jobs.rolling_backtest(spark, root).toPandas()
+    assert_same_rows(found[list(seasonal.columns)], seasonal)
+    bias = (found.regression_forecast_tenths - found.actual_tenths).abs()
+    assert (found.regression_abs_error_tenths >= bias).all()
+    assert found.regression_sq_error.sum() <= 1.05 * found.sq_error.sum()
