@@ -560,6 +560,7 @@ def export_store_text(spark: SparkSession, root: str) -> DataFrame:
         F.concat_ws(",", F.date_format("business_date", "yyyy-MM-dd"), F.col("hour").cast("string"),
                     F.col("slot").cast("string"), "product_group", F.col("qty").cast("string")).alias("text"),
     )
+    lines = checkpointed(lines)  # read by the export and by the caller
     out = run_dir(spark, "export")
     export_table(lines, f"{out}/text", "store_id", ["line_no"], "text")
     return lines
