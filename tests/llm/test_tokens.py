@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from prepcast.llm.language import forward_backward, identify_languages, train, train_language_model
 from prepcast.llm.lattice_lm import Lattice, score_documents
 from prepcast.llm.length_histogram import context_limits, encoded_lengths
-from prepcast.llm.license_scan import NOTICES, license_notices
+from prepcast.llm.license_scan import NOTICES, license_notices, license_texts
 from prepcast.llm.packing import _encoder, hilbert_keys, pack_documents
 from tests.llm.conftest import made_up_texts
 
@@ -104,6 +104,46 @@ def test_planted_notices_are_found(spark, odd_docs, no_docs):
     assert license_notices(odd_docs).count() == license_notices(no_docs).count() == 0
 
 
+# Headers and sentences as they stand in source files and on web pages.
+WORDINGS = {
+    "GPL-3.0": "GNU Bash is free software: you can redistribute it and/or modify it under the terms of the GNU General Public "
+    "License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
+    "GPL-2.0": "This file is free software; you may copy it under the terms of the GNU General Public License as published by "
+    "the Free Software Foundation; version 2.",
+    "LGPL-2.1": "The GNU C Library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser "
+    "General Public License as published by the Free Software Foundation; either version 2.1 of the License, or later.",
+    "CC-BY-4.0": "Except where otherwise noted, this site is licensed under a Creative Commons Attribution 4.0 International License.",
+    "CC-BY-NC-SA-3.0": "Content is available under the Creative Commons Attribution-NonCommercial-ShareAlike 3.0 Unported licence.",
+    "ISC": "node-semver is made available under the ISC License.",
+    "MIT": "jQuery is provided under the MIT license.",
+    "MPL-2.0": "/* SPDX-License-Identifier: MPL-2.0 */",
+}
+
+
+def test_usual_wordings_are_found(spark):
+    docs = [(name, f"{prose} {text} {prose}") for (name, text), prose in zip(WORDINGS.items(), made_up_texts(len(WORDINGS)))]
+    docs.append(("Apache-2.0, MIT", "// SPDX-License-Identifier: (Apache-2.0 OR MIT)\nfn main() {}"))
+    found = {}
+    for r in license_notices(spark.createDataFrame(docs, "doc_id string, text string")).collect():
+        found.setdefault(r.doc_id, []).append(r.license)
+    assert {name: ", ".join(sorted(licenses)) for name, licenses in found.items()} == {name: name for name, _ in docs}
+
+
+def test_pasted_licenses_are_measured(spark):
+    texts = license_texts()
+    # Made-up damage: every tenth word is another one.
+    damaged = {name: " ".join("ka" if i % 10 == 5 else w for i, w in enumerate(t.split())) for name, t in texts.items()}
+    docs = [(name, f"{prose} {texts[name]} {damaged[name]}") for name, prose in zip(texts, made_up_texts(len(texts)))]
+    found = {}
+    for r in license_notices(spark.createDataFrame(docs, "doc_id string, text string")).orderBy("first_word").collect():
+        found.setdefault(r.doc_id, []).append((r.license, r.coverage))
+    for name in texts:
+        (whole, full), (part, share) = found[name]
+        assert whole == part == name
+        assert full == 1 and 0.8 < share < 0.95
+
+
+
 def test_forward_backward_matches_enumeration():
     rng = np.random.default_rng(0)
     scores, links = rng.normal(size=(7, 3)), rng.normal(size=(3, 3))
