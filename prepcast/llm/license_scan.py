@@ -246,11 +246,11 @@ class Scanner:
             for i in sorted({i for word in template.needed for i in places.get(word, [])}):
                 if i <= done:
                     continue
-                first = max(done + 1, i - size)
-                pairs = self.fit(tokens, first, i + size + 1, template)
-                if pairs:
+                first, end = max(done + 1, i - size), i + size + 1
+                while pairs := self.fit(tokens, first, end, template):
                     yield template.name, len(pairs), size, pairs[0][0], pairs[-1][0]
-                    done = pairs[-1][0]
+                    done = max(done, pairs[-1][0])
+                    end = pairs[0][0]  # the same notice may stand before this one
 
     def fit(self, tokens: list[str], first: int, end: int, template: Template) -> list[tuple[int, int]]:
         """Matched places of ``template`` within the words from ``first`` to ``end``; empty if too few."""

@@ -129,6 +129,13 @@ def test_usual_wordings_are_found(spark):
     assert {name: ", ".join(sorted(licenses)) for name, licenses in found.items()} == {name: name for name, _ in docs}
 
 
+def test_notices_after_each_other_are_all_found(spark):
+    texts = [f"ka lo mi tan {' '.join(['All rights reserved.'] * n)} pe on ka lo" for n in range(1, 6)]
+    found = license_notices(spark.createDataFrame(list(enumerate(texts, 1)), "doc_id long, text string"))
+    places = sorted((r.doc_id, r.first_word, r.last_word) for r in found.collect())
+    assert places == [(n, 4 + 3 * i, 6 + 3 * i) for n in range(1, 6) for i in range(n)]
+
+
 def test_pasted_licenses_are_measured(spark):
     texts = license_texts()
     # Made-up damage: every tenth word is another one.
