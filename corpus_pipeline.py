@@ -28,8 +28,13 @@ def _with_id_in(docs: DataFrame, ids: DataFrame, how: str) -> DataFrame:
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without a recognisable language: null, empty and letterless texts."""
+    """Drop documents without a recognisable language: null, empty and letterless texts.
+
+    Without labelled documents to learn from, every text with a letter stays.
+    """
     model = train_language_model(docs, F.lit(True))
+    if model is None:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     return docs.where(language_of(spark, model)("text")["lang_pred"] != UNKNOWN)
 
 
