@@ -8,7 +8,7 @@ Parquet, so a lost executor costs one stage at most.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from prepcast.llm.decontamination import contamination
@@ -21,10 +21,22 @@ from prepcast.llm.tables import stored
 from prepcast.sources.tables import read_table
 
 
-def _with_id_in(docs: DataFrame, ids: DataFrame, how: str) -> DataFrame:
-    """Rows of ``docs`` whose doc_id is in ``ids`` (``left_semi``) or is not (``left_anti``)."""
-    listed = ids.select(F.col("doc_id").alias("__listed_id"))
-    return docs.join(listed, docs["doc_id"].eqNullSafe(listed["__listed_id"]), how)
+# Letters of a SHA-256 digest in hex.
+DIGEST = 64
+
+
+def _row_key() -> Column:
+    """Digest of the text, then ``=`` and the doc_id if there is one.
+
+    Rows with equal keys are the same document, however often an id is missing or repeated.
+    """
+    text = F.sha2(F.coalesce(F.col("text"), F.lit("")), DIGEST * 4)
+    return F.concat(text, F.coalesce(F.concat(F.lit("="), F.col("doc_id").cast("string")), F.lit("")))
+
+
+def _with_key_in(docs: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+    """Rows of ``docs`` whose key is in ``keys`` (``left_semi``) or is not (``left_anti``), with their ``__key``."""
+    return docs.withColumn("__key", _row_key()).join(keys.select(F.col("doc_id").alias("__key")), "__key", how)
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -45,14 +57,18 @@ def keep_distinct_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each near-duplicate group, the one with the smallest id."""
-    groups = near_duplicates(docs)
-    return _with_id_in(docs, groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))), "left_semi")
+    groups = near_duplicates(docs.select(_row_key().alias("doc_id"), "text"))
+    key = F.col("doc_id")
+    own_id = F.when(F.length(key) > DIGEST, F.substr(key, F.lit(DIGEST + 2))).cast(docs.schema["doc_id"].dataType)
+    first = F.min(F.struct(own_id.isNull().alias("unnamed"), own_id.alias("own_id"), key))
+    kept = groups.groupBy("component_id").agg(first["doc_id"].alias("doc_id"))
+    return _with_key_in(docs, kept, "left_semi").dropDuplicates(["__key"]).select(docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that repeat benchmark items in at least a twentieth of their words."""
-    found = contamination(docs, read_table(spark, sf_dir, "benchmark"))
-    return _with_id_in(docs, found.where("contaminated"), "left_anti")
+    found = contamination(docs.select(_row_key().alias("doc_id"), "text"), read_table(spark, sf_dir, "benchmark"))
+    return _with_key_in(docs, found.where("contaminated"), "left_anti").select(docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
