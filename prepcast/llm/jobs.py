@@ -14,10 +14,13 @@ from pyspark.sql import functions as F
 
 from prepcast.llm.decontamination import contamination
 from prepcast.llm.exact_dedup import exact_duplicates
+from prepcast.llm.fill_in_middle import fill_in_middle, original_text
 from prepcast.llm.language import identify_languages, train_language_model
 from prepcast.llm.lattice_lm import score_documents
 from prepcast.llm.length_histogram import context_limits, encoded_lengths
 from prepcast.llm.license_scan import license_notices
+from prepcast.llm.manifest import folded_root, path_digest, prove_rows, record_digest
+from prepcast.llm.ngram_join import similar_documents
 from prepcast.llm.packing import pack_documents
 from prepcast.llm.simhash import near_duplicates
 from prepcast.llm.url_rules import UNWANTED_HOST_WORDS, address_rule, host_word_rule, judge_urls
@@ -118,3 +121,39 @@ def context_limit_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each context limit keeps of the documents: one row per encoded length."""
     docs = read_table(spark, data_dir, "documents")
     return context_limits(encoded_lengths(docs, tokenizer_file("byte_bpe_50k.tiktoken").decode()))
+
+
+def _hex_digest(text: Column) -> Column:
+    return F.sha2(text.cast("binary"), 256)
+
+
+def fill_in_middle_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document rearranged for fill-in-the-middle training and put back together, as digests."""
+    output, form = F.col("output"), F.col("form")
+    return fill_in_middle(read_table(spark, data_dir, "documents")).select(
+        "doc_id", "n", "form", "prefix_chars", "middle_chars", _hex_digest(output).alias("output_sha256"),
+        _hex_digest(original_text(output, form)).alias("restored_sha256"),
+    )
+
+
+UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
+
+
+def manifest_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check every document against the manifest's root, after lower-casing the text of a fixed third of them."""
+    docs = read_table(spark, data_dir, "documents")
+    record = ["doc_id", "source", "lang", "n_chars"]
+    leaf = record_digest(*map(F.col, record), F.col("text"))
+    changed = record_digest(*map(F.col, record), F.translate("text", UPPER, LOWER))
+    leaves = docs.select("doc_id", "lang", leaf.alias("leaf"), F.when(id_remainder(3) == 0, changed).alias("changed"))
+    proved = prove_rows(leaves, "lang", "doc_id").withColumn(
+        "folded_root", folded_root(F.coalesce("changed", "leaf"), F.col("path")))
+    return proved.select(
+        "doc_id", "leaf", "subroot", "root", path_digest(F.col("path")).alias("proof_sha256"), "folded_root",
+        (F.col("folded_root") == F.col("root")).alias("verified"),
+    )
+
+
+def similar_document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents that share 85 % or more of their four-word shingles."""
+    return similar_documents(read_table(spark, data_dir, "documents"))
