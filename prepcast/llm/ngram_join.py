@@ -3,7 +3,7 @@
 Overlaps come from the product of the sparse document by n-gram matrix with its
 transpose, block by block. Documents meet in a block only if they could be similar:
 each set of n-grams is dealt into so many parts that two similar sets must agree
-in at least one of them, which follows from their sizes alone.
+in some of them. How many follows from their sizes alone, so no similar pair is lost.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from prepcast.functions.shipping import ship_with_tasks
@@ -24,6 +24,8 @@ SHINGLE_WORDS, PERCENT = 4, 85
 # N-grams in a block (a task multiplies two blocks at most), where each document counts as
 # DOCUMENT more, and rows multiplied at a time.
 BLOCK_NGRAMS, DOCUMENT, ROWS = 2_000_000, 250, 64
+# Candidates whose parts are compared in one task.
+CANDIDATES = 50_000
 # Words hashed at a time, and the longest word hashed by byte positions.
 WORDS, LONG_WORD = 200_000, 64
 
@@ -80,31 +82,57 @@ def size_classes(percent: int, largest: int) -> list[int]:
     return first
 
 
-def signatures(grams: np.ndarray, percent: int = PERCENT) -> np.ndarray:
+def signatures(grams: np.ndarray, percent: int = PERCENT) -> tuple[np.ndarray, list[bytes]]:
     """Values of which two sets share at least one if ``percent`` % or more of their union is common.
 
     Sets of a class differ in at most ``apart`` n-grams if they are similar. Dealt
-    by hash into more parts than that, they agree in the others. A part without
-    n-grams says little, so empty parts only count for sets with so many that no
-    other part is sure to agree.
+    by hash into more parts than that, they agree in the others; :func:`must_agree`
+    tells in how many. A part without n-grams says little, so empty parts only
+    count for sets with so many that no other part is sure to agree.
+
+    A set near the next class has values for that one too. Also returns a byte for
+    each part, for even and for odd classes; the last bit of a value is that of its class.
     """
     size = len(grams)
     first = size_classes(percent, size)
     own = int(np.searchsorted(first, size, "right")) - 1
-    found = []
+    found, parts_of = [], [b"", b""]
     for level in (own, own + 1):
         if level > own and 100 * size < percent * first[level]:
             break
         apart = (100 - percent) * 2 * (first[level + 1] - 1) // (100 + percent)
-        parts = apart + 1 + apart // 16
+        parts = apart + 1 + apart // 8
         part = ((grams >> np.uint64(32)) * np.uint64(parts)) >> np.uint64(32)
         starts = np.flatnonzero(np.diff(part, prepend=np.uint64(parts)))
         sums = np.zeros(parts, np.uint64)
         filled = part[starts].astype(np.int64)
         sums[filled] = np.add.reduceat(mixed(grams), starts)
         use = filled if parts - len(filled) < parts - apart else np.arange(parts)
-        found.append(mixed(sums[use] + mixed(use.astype(np.uint64) + np.uint64(level << 40))))
-    return np.concatenate(found)
+        values = mixed(sums[use] + mixed(use.astype(np.uint64) + np.uint64(level << 40)))
+        found.append(values & ~np.uint64(1) | np.uint64(level & 1))
+        parts_of[level & 1] = (sums >> np.uint64(56)).astype(np.uint8).tobytes()
+    return np.concatenate(found), parts_of
+
+
+def must_agree(parts: int) -> int:
+    """In how many of its ``parts`` a set agrees with every similar one of the class."""
+    return 1 + (parts - 1) // 9
+
+
+def agreeing(parts: np.ndarray) -> np.ndarray:
+    """For each row of ``parts`` the number of another one it could be similar to, directly or by steps, or its own."""
+    enough = must_agree(parts.shape[1])
+    root = np.arange(len(parts))
+    left = root
+    while len(left) > 1:
+        seed, left = left[0], left[1:]
+        front = [seed]
+        while front and len(left):
+            near = np.count_nonzero(parts[left] == parts[front.pop()], axis=1) >= enough
+            root[left[near]] = seed
+            front += left[near].tolist()
+            left = left[~near]
+    return root
 
 
 def linked(sets: list[np.ndarray], percent: int = PERCENT) -> np.ndarray:
@@ -161,61 +189,96 @@ def linked(sets: list[np.ndarray], percent: int = PERCENT) -> np.ndarray:
 
 
 def ngram_sets(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int = PERCENT) -> DataFrame:
-    """``doc_id, text_hash, node, n_shingles, signatures`` of every row; equal sets have equal nodes."""
+    """``doc_id, text_hash, node, n_shingles, signatures, even, odd`` of every row; see :func:`signatures`.
+
+    Equal sets have equal nodes."""
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start in range(0, batch.num_rows, 1_000):
                 part = batch.slice(start, 1_000)
-                nodes, sizes, found = [], [], []
+                nodes, sizes, found, even, odd = [], [], [np.zeros(0, np.uint64)], [], []
+                ends = [0]
                 for text in part.column(2).cast(pa.binary()):
                     grams = ngrams(text.as_py(), words)
+                    values, parts = signatures(grams, percent) if len(grams) else (grams, [b"", b""])
                     sizes.append(len(grams))
                     nodes.append(int(mixed(mixed(grams) * np.uint64(3)).sum(dtype=np.uint64).view(np.int64)))
-                    found.append(signatures(grams, percent).view(np.int64) if len(grams) else np.zeros(0, np.int64))
-                ends = np.cumsum([0, *map(len, found)])
+                    found.append(values)
+                    ends.append(ends[-1] + len(values))
+                    even.append(parts[0])
+                    odd.append(parts[1])
                 yield pa.RecordBatch.from_arrays(
                     [part.column(0), part.column(1), pa.array(nodes, pa.int64()), pa.array(sizes, pa.int64()),
-                     pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(found)))],
-                    ["doc_id", "text_hash", "node", "n_shingles", "signatures"],
+                     pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(found).view(np.int64))),
+                     pa.array(even, pa.binary()), pa.array(odd, pa.binary())],
+                    ["doc_id", "text_hash", "node", "n_shingles", "signatures", "even", "odd"],
                 )
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text").mapInArrow(
-        sketch, f"doc_id {kind}, text_hash long, node long, n_shingles long, signatures array<long>")
+        sketch,
+        f"doc_id {kind}, text_hash long, node long, n_shingles long, signatures array<long>, even binary, odd binary",
+    )
+
+
+def _in_blocks(members: DataFrame, group: str, weight: Column, block: int) -> DataFrame:
+    """``members`` with ``block, first, second``: the groups of rows that one task compares.
+
+    Small groups share a block. A group that weighs more than ``block`` is cut
+    into several, and each two of them meet.
+    """
+    cuts = members.groupBy(group).agg(F.ceil(F.sum(weight) / block).alias("cuts")).where("cuts > 1")
+    blocks = members.agg(F.ceil(F.sum(weight) / block)).first()[0] or 1
+    dealt = (
+        members.join(cuts, group, "left")
+        .withColumn("cut", F.pmod(F.xxhash64("node"), "cuts"))
+        .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.coalesce("cuts", F.lit(1)) - 1)))
+    )
+    shared = F.pmod(F.xxhash64(group), F.lit(blocks))
+    return dealt.withColumns({
+        "block": F.when(F.col("cuts") > 1, F.col(group)).otherwise(shared),
+        "first": F.when(F.col("cuts") > 1, F.least("cut", "other")).otherwise(-1),
+        "second": F.when(F.col("cuts") > 1, F.greatest("cut", "other")).otherwise(-1),
+    }).drop("cuts", "cut", "other")
+
+
+def _moved(node: np.ndarray, root: np.ndarray) -> pd.DataFrame:
+    """An edge from each node to its root, if that is another one."""
+    moved = root != np.arange(len(root))
+    return pd.DataFrame({"a": node[moved], "b": node[root[moved]]})
 
 
 def _candidates(sets: DataFrame) -> DataFrame:
     """``node, root``: nodes that could be similar have the same root; nodes without company are left out."""
     by_value = Window.partitionBy("value").orderBy("node")
-    pairs = (
+    met = (
         sets.select("node", F.explode("signatures").alias("value"))
-        .select("node", F.lag("node").over(by_value).alias("other"))
+        .select("value", "node", F.lag("node").over(by_value).alias("other"))
         .where("other <> node")
     )
-    return components(pairs.select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")))
-
-
-def _blocks(sets: DataFrame, candidates: DataFrame, block: int) -> DataFrame:
-    """``node, text_hash, doc_id, first, second``: the pairs of blocks in which a node is compared.
+    members = stored(
+        met.select("value", F.explode(F.array("node", "other")).alias("node")).distinct(), "ngram-members")
+    parts = sets.groupBy("node").agg(F.first("even").alias("even"), F.first("odd").alias("odd"))
+
+    def compare(group: pd.DataFrame) -> pd.DataFrame:
+        # Values of different classes may meet by chance; their numbers of parts tell them apart.
+        group = group.assign(size=group["parts"].map(len)).sort_values(["value", "size"])
+        value, node, parts = group["value"].to_numpy(), group["node"].to_numpy(), group["parts"].to_numpy()
+        starts = np.flatnonzero(np.diff(value, prepend=value[0] - 1) | np.diff(group["size"], prepend=0))
+        root = np.arange(len(node))
+        for start, end in zip(starts, [*starts[1:], len(value)]):
+            rows = np.frombuffer(b"".join(parts[start:end]), np.uint8).reshape(end - start, -1)
+            root[start:end] = start + agreeing(rows)
+        return _moved(node, root).drop_duplicates()
 
-    Small groups of candidates share a block. A group of more than ``block``
-    n-grams is cut into several, and each two of them meet.
-    """
-    nodes = sets.groupBy("node").agg(
-        F.min(F.struct("text_hash", "doc_id")).alias("text"), (F.first("n_shingles") + DOCUMENT).alias("n")).join(candidates, "node")
-    nodes = stored(nodes, "ngram-nodes")
-    groups = nodes.groupBy("root").agg(F.ceil(F.sum("n") / block).alias("cuts"))
-    total = nodes.agg(F.ceil(F.sum("n") / block)).first()[0] or 1
-    cut = F.pmod(F.xxhash64("node"), F.col("cuts"))
-    other = F.explode(F.sequence(F.lit(0).cast("long"), F.col("cuts") - 1))
-    shared = F.pmod(F.xxhash64("root"), F.lit(total))
-    return nodes.join(groups, "root").select("root", "node", "text", "cuts", cut.alias("cut"), other.alias("other")).select(
-        "node", "text.text_hash", "text.doc_id",
-        F.when(F.col("cuts") > 1, F.col("root")).otherwise(shared).alias("block"),
-        F.when(F.col("cuts") > 1, F.least("cut", "other")).otherwise(-1).alias("first"),
-        F.when(F.col("cuts") > 1, F.greatest("cut", "other")).otherwise(-1).alias("second"),
+    links = (
+        _in_blocks(members, "value", F.lit(1), CANDIDATES).join(parts, "node")
+        .select("block", "first", "second", "value", "node",
+                F.when(F.col("value").bitwiseAND(1) == 0, F.col("even")).otherwise(F.col("odd")).alias("parts"))
+        .groupBy("block", "first", "second").applyInPandas(compare, "a long, b long")
     )
+    return components(links)
 
 
 def similar_documents(
@@ -231,7 +294,10 @@ def similar_documents(
     N-grams, and whole sets of them, are told apart by 64-bit hashes.
     """
     sets = stored(ngram_sets(docs, words, percent), "ngram-sets")
-    placed = stored(_blocks(sets, _candidates(sets), block), "ngram-blocks")
+    one_text = F.min(F.struct("text_hash", "doc_id")).alias("text")
+    nodes = sets.groupBy("node").agg(one_text, F.first("n_shingles").alias("n")).join(_candidates(sets), "node")
+    nodes = stored(nodes.select("node", "root", "n", "text.*"), "ngram-nodes")
+    placed = stored(_in_blocks(nodes, "root", F.col("n") + DOCUMENT, block), "ngram-blocks")
     wanted = placed.select("text_hash", "doc_id", "node").distinct()
 
     def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -248,9 +314,7 @@ def similar_documents(
     def multiply(group: pd.DataFrame) -> pd.DataFrame:
         group = group.drop_duplicates("node")
         node = group["node"].to_numpy()
-        root = linked([np.frombuffer(grams, np.uint64) for grams in group["grams"]], percent)
-        moved = root != np.arange(len(root))
-        return pd.DataFrame({"a": node[moved], "b": node[root[moved]]})
+        return _moved(node, linked([np.frombuffer(grams, np.uint64) for grams in group["grams"]], percent))
 
     links = (
         rows.dropDuplicates(["node"]).join(placed.select("node", "block", "first", "second"), "node")
