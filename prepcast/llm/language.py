@@ -8,6 +8,7 @@ that switches language is labelled word by word.
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -17,12 +18,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from prepcast.functions.shipping import ship_with_tasks
+from prepcast.llm.tables import broadcast_object
 
 UNKNOWN = "und"
 # Hashed features, characters of a gram, and characters scored at a time.
 FEATURES, GRAMS, CHUNK_CHARS = 1 << 17, (2, 3, 4), 1_000_000
-# Labelled documents used per language (about), and passes over them.
-SAMPLE_DOCS, PASSES = 100, 20
+# Labelled documents used per language (about), characters of each, and passes over them.
+SAMPLE_DOCS, SAMPLE_CHARS, PASSES = 100, 200_000, 20
+# Least share of a document's letters in one language for the document to be in that language.
+LEAST_SHARE = 0.5
 # Shortest and longest run of one language in the switching text trained on,
 # and runs in a sequence.
 SHORT_RUN, LONG_RUN, RUNS = 4, 60, 8
@@ -147,21 +151,51 @@ class LanguageModel:
     weights: np.ndarray
     links: np.ndarray
 
-    def predict(self, texts: list[str], letters: np.ndarray) -> tuple[list[str], np.ndarray]:
-        """Language of each text and the share of its letters expected to be in it."""
+    def letters_in(self, texts: list[str], letters: np.ndarray) -> np.ndarray:
+        """For each text (rows) the letters expected to be in each language."""
         words = split_words(texts, letters)
-        share = np.zeros((len(texts), len(self.languages)))
+        found = np.zeros((len(texts), len(self.languages)))
         if len(words.text):
             first = np.diff(words.text, prepend=-1) != 0
             chance, _ = forward_backward(word_scores(words, self.weights), first, self.links)
             for k in range(len(self.languages)):
-                share[:, k] = np.bincount(words.text, chance[:, k] * words.letters, len(texts))
-            share /= np.maximum(np.bincount(words.text, words.letters, len(texts)), 1)[:, None]
+                found[:, k] = np.bincount(words.text, chance[:, k] * words.letters, len(texts))
+        return found
+
+    def predict(self, texts: list[str], letters: np.ndarray, chunk: int = CHUNK_CHARS) -> tuple[list[str], np.ndarray]:
+        """Language of each text and the share of its letters expected to be in it.
+
+        About ``chunk`` characters are scored at a time. A longer text is cut at
+        white space; each part then starts without a language before it.
+        """
+        parts = [(i, part) for i, text in enumerate(texts) for part in cut_text(text, chunk)]
+        found = np.zeros((len(texts), len(self.languages)))
+        start = 0
+        while start < len(parts):
+            end, size = start + 1, len(parts[start][1])
+            while end < len(parts) and size + len(parts[end][1]) <= chunk:
+                size += len(parts[end][1])
+                end += 1
+            some = parts[start:end]
+            np.add.at(found, [i for i, _ in some], self.letters_in([part for _, part in some], letters))
+            start = end
+        share = found / np.maximum(found.sum(1, keepdims=True), 1)
         best = share.argmax(1)
         score = share[np.arange(len(texts)), best]
         return [self.languages[b] if s > 0 else UNKNOWN for b, s in zip(best, score)], np.minimum(score, 1)
 
 
+def cut_text(text: str, chunk: int) -> Iterator[str]:
+    """``text`` in parts of at most ``chunk`` characters, cut at a blank where there is one."""
+    start = 0
+    while len(text) - start > chunk:
+        end = max(text.rfind(" ", start + 1, start + chunk), text.rfind("\n", start + 1, start + chunk))
+        end = end if end > start else start + chunk
+        yield text[start:end]
+        start = end
+    yield text[start:]
+
+
 def train(texts: list[str], labels: list[str], passes: int = PASSES, seed: int = 3) -> LanguageModel:
     """Fit the field to labelled texts by gradient steps on its likelihood.
 
@@ -211,19 +245,22 @@ def train(texts: list[str], labels: list[str], passes: int = PASSES, seed: int =
 def train_language_model(docs: DataFrame, learn: Column, sample_docs: int = SAMPLE_DOCS) -> LanguageModel | None:
     """Fit on about ``sample_docs`` documents of each language among the rows where ``learn`` holds.
 
-    The documents are drawn by a hash of their id, so the sample stays as large
-    whatever the table's size. Rows without text or ``lang`` are left out; without
-    any labelled row there is no model.
+    The documents are drawn by a hash of their id and text, so the sample stays as
+    large whatever the table's size. At most twice as many rows as wanted in all,
+    and SAMPLE_CHARS characters of each, reach the driver, however often rows repeat.
+    Rows without text or ``lang`` are left out; without any labelled row there is no model.
     """
     labelled = docs.where(learn & F.col("lang").isNotNull() & (F.length("text") > 0)).select("doc_id", "text", "lang")
     counts = {row["lang"]: row["n"] for row in labelled.groupBy("lang").agg(F.count("*").alias("n")).collect()}
     if not counts:
         return None
-    ticket = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) / (1 << 30)
+    hashed = F.xxhash64("doc_id", "text")
+    ticket = F.pmod(hashed, F.lit(1 << 30)) / (1 << 30)
     drawn = F.lit(False)
     for lang, n in counts.items():
         drawn = drawn | ((F.col("lang") == lang) & (ticket < sample_docs / n))
-    rows = labelled.where(drawn).orderBy("doc_id").select("text", "lang").collect()
+    sample = labelled.where(drawn).select(F.left("text", F.lit(SAMPLE_CHARS)).alias("text"), "lang", hashed.alias("order"))
+    rows = sample.orderBy("order", "lang").limit(2 * sample_docs * len(counts)).collect()
     return train([row["text"] for row in rows], [row["lang"] for row in rows]) if rows else None
 
 
@@ -234,26 +271,14 @@ def language_of(spark: SparkSession, model: LanguageModel | None):
     texts and texts without a letter get ``und`` and 0, as does every text if there
     is no model.
     """
-    shared = spark.sparkContext.broadcast(model)
+    shared = broadcast_object(spark, model)
 
     def predict(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        letters = letter_table()
+        letters, known = letter_table(), pickle.loads(shared.value)
         for batch in batches:
             texts = [text or "" for text in batch]
-            found, scores, start = [], [], 0
-            while start < len(texts):
-                end, size = start, 0
-                while end < len(texts) and (end == start or size + len(texts[end]) <= CHUNK_CHARS):
-                    size += len(texts[end])
-                    end += 1
-                if shared.value is None:
-                    langs, score = [UNKNOWN] * (end - start), np.zeros(end - start)
-                else:
-                    langs, score = shared.value.predict(texts[start:end], letters)
-                found += langs
-                scores.append(score)
-                start = end
-            yield pd.DataFrame({"lang_pred": found, "score": np.concatenate([*scores, np.zeros(0)])})
+            langs, score = known.predict(texts, letters) if known else ([UNKNOWN] * len(texts), np.zeros(len(texts)))
+            yield pd.DataFrame({"lang_pred": langs, "score": score})
 
     return F.pandas_udf(predict, "lang_pred string, score double")
 
@@ -264,4 +289,19 @@ def identify_languages(docs: DataFrame, model: LanguageModel | None) -> DataFram
     return found.select("doc_id", "found.lang_pred", "found.score")
 
 
+def in_one_language(
+    docs: DataFrame, model: LanguageModel | None, languages: list[str] | None = None, least_share: float = LEAST_SHARE
+) -> DataFrame:
+    """The rows of ``docs`` with at least ``least_share`` of their letters in one of ``languages`` (default: all known).
+
+    Without a model every text with a letter stays.
+    """
+    if model is None:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = language_of(docs.sparkSession, model)("text")
+    wanted = [name for name in model.languages if languages is None or name in languages]
+    return docs.withColumn("__found", found).where(
+        F.col("__found.lang_pred").isin(wanted) & (F.col("__found.score") >= least_share)).drop("__found")
+
+
 ship_with_tasks(__name__)

@@ -10,6 +10,7 @@ Words are scored once for the whole corpus, not once for each occurrence.
 from __future__ import annotations
 
 import copy
+import pickle
 from collections.abc import Iterator
 
 import numpy as np
@@ -20,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from prepcast.functions.shipping import ship_with_tasks
-from prepcast.llm.tables import stored
+from prepcast.llm.tables import broadcast_object, stored
 
 # Added to each word's count, and to each piece's.
 SMOOTHING, PIECE_SMOOTHING = 0.1, 0.1
@@ -215,12 +216,13 @@ def first_lattice(counts: dict[int, int], model_bytes: bytes) -> Lattice:
 
 def refined(lattice: Lattice, counts: DataFrame) -> Lattice:
     """``lattice`` with the probabilities that its own segmentations of the training words give."""
-    shared = counts.sparkSession.sparkContext.broadcast(lattice)
+    shared = broadcast_object(counts.sparkSession, lattice)
 
     def expect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(len(shared.value.scores))
+        known = pickle.loads(shared.value)
+        total = np.zeros(len(known.scores))
         for batch in batches:
-            total += shared.value.expected_counts(batch.column(0).to_pylist(), batch.column(1).to_numpy().astype(float))
+            total += known.expected_counts(batch.column(0).to_pylist(), batch.column(1).to_numpy().astype(float))
         yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(total))), pa.array(total)], ["piece", "n"])
 
     parts = counts.where("learned > 0").select("word", "learned").mapInArrow(expect, "piece long, n double")
@@ -262,13 +264,14 @@ def score_documents(docs: DataFrame, model_bytes: bytes) -> DataFrame:
     tokens, distinct = seen["n"] + ends, seen["distinct"] + (ends > 0)
     divisor = float(np.log10(tokens + SMOOTHING * (distinct + 1)))
     lattice = refined(first_lattice(piece_counts(counts, model_bytes), model_bytes), counts)
-    shared = spark.sparkContext.broadcast(lattice)
+    shared = broadcast_object(spark, lattice)
     # Words new to the model are as likely as words that training had once.
     new = (seen["once"] + 1) / (tokens + 2)
 
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = pickle.loads(shared.value)
         for batch in batches:
-            cut = shared.value.log_probability(batch.column(0).to_pylist()) + np.log(new)
+            cut = known.log_probability(batch.column(0).to_pylist()) + np.log(new)
             with np.errstate(divide="ignore"):
                 whole = np.log(batch.column(1).to_numpy() / max(tokens, 1)) + np.log(1 - new)
             found = np.logaddexp(cut, whole) / np.log(10)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import base64
+import re
 from collections.abc import Iterator
 
 import pandas as pd
@@ -15,6 +16,21 @@ from prepcast.functions.shipping import ship_with_tasks
 # How the byte-level vocabulary splits a text before merging bytes.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# Runs of white space too long for the splitting expression, which recurses on them.
+LONG_SPACE = re.compile(r"[^\S\x1c-\x1f]{1000,}")
+
+
+def encoded_length(encoding, text: str) -> int:
+    """Tokens of ``text``. A long run of white space is one piece for the encoding, but for
+    its last character if more text follows."""
+    n = start = 0
+    for run in LONG_SPACE.finditer(text):
+        end = run.end() if run.end() == len(text) else run.end() - 1
+        n += len(encoding.encode_ordinary(text[start : run.start()]))
+        n += len(encoding._core_bpe.encode_single_piece(text[run.start() : end].encode()))
+        start = end
+    return n + len(encoding.encode_ordinary(text[start:]))
+
 
 def encoded_lengths(docs: DataFrame, ranks_text: str, split: str = SPLIT) -> DataFrame:
     """``doc_id, n_tokens`` for every row. ``ranks_text`` is the content of a tiktoken rank
@@ -27,7 +43,7 @@ def encoded_lengths(docs: DataFrame, ranks_text: str, split: str = SPLIT) -> Dat
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(str.split, shared.value.splitlines())}
         encoding = tiktoken.Encoding("corpus", pat_str=split, mergeable_ranks=ranks, special_tokens={})
         for batch in batches:
-            n = [len(encoding.encode_ordinary(text)) if text else 0 for text in batch["text"]]
+            n = [encoded_length(encoding, text) if text else 0 for text in batch["text"]]
             yield pd.DataFrame({"doc_id": batch["doc_id"], "n_tokens": n})
 
     kind = docs.schema["doc_id"].dataType.simpleString()

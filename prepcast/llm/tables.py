@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark import Broadcast, cloudpickle
+from pyspark.sql import DataFrame, SparkSession
 
 from prepcast.settings import run_dir
 
@@ -17,3 +18,11 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     path = run_dir(df.sparkSession, name)
     df.write.mode("overwrite").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def broadcast_object(spark: SparkSession, value: object) -> Broadcast:
+    """Broadcast ``value`` as bytes for ``pickle.loads``, its class included if that was registered to be shipped.
+
+    A plain broadcast only names the class, and executors may not have this package.
+    """
+    return spark.sparkContext.broadcast(cloudpickle.dumps(value))

@@ -31,8 +31,16 @@ REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-dig
 
 
 def _open(path: str):
-    """File system and path of a URI; Spark writes local ones with a single slash."""
-    return fs.FileSystem.from_uri(re.sub(r"^file:/+", "file:///", path))
+    """File system and path of a URI as Spark writes it: local ones with a single slash, S3 as ``s3a``."""
+    return fs.FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", re.sub(r"^file:/+", "file:///", path)))
+
+
+def _qualified(spark: SparkSession, path: str) -> str:
+    """``path`` with the scheme of the cluster's default file system if it names none."""
+    if "://" in path:
+        return path
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(place).toString()
 
 
 def page_record(page_id, url: str | None, payload: bytes, size: int, digest: str, revisits) -> bytes:
@@ -104,6 +112,7 @@ def write_archives(pages: DataFrame, folder: str, revisit_from: int = 0) -> Data
     The returned table is the archives' list of contents: files of tasks that
     failed or ran twice are not in it. ``folder`` must be one all executors see.
     """
+    folder = _qualified(pages.sparkSession, folder)
     html = F.coalesce("html", F.lit(""))
     own = pages.select("page_id", "url", html.alias("html"), F.sha1(html).alias("digest"))
     copies = (

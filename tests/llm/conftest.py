@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 # "digest", "words", "row", "place" and the like are columns that operators use inside.
 CLASHING = "doc_id long, text string, lang string, source string, digest string, words string, row int, fingerprint int"
@@ -35,3 +36,21 @@ def odd_docs(spark):
 @pytest.fixture(scope="session")
 def no_docs(spark):
     return spark.createDataFrame([], CLASHING)
+
+
+@pytest.fixture(scope="session")
+def odd_folder(odd_docs, tmp_path_factory):
+    """A folder whose ``documents`` table has the odd texts, two of them over several lines."""
+    folder = str(tmp_path_factory.mktemp("odd"))
+    size = F.when(F.col("doc_id") != 41, F.length("text"))
+    lined = odd_docs.withColumn("text", F.when(F.col("doc_id") % 7 == 0, F.replace("text", F.lit(" "), F.lit("\n"))).otherwise(F.col("text")))
+    marked = odd_docs.where("doc_id = 1").withColumns({"doc_id": F.lit(60), "text": F.lit("<P> is a mark\nhere")})
+    lined.unionByName(marked).withColumn("n_chars", size).write.parquet(f"{folder}/documents.parquet")
+    return folder
+
+
+@pytest.fixture(scope="session")
+def empty_folder(no_docs, tmp_path_factory):
+    folder = str(tmp_path_factory.mktemp("empty"))
+    no_docs.withColumn("n_chars", F.length("text")).write.parquet(f"{folder}/documents.parquet")
+    return folder
