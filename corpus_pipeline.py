@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from prepcast.llm.decontamination import contamination
 from prepcast.llm.exact_dedup import drop_exact_duplicates
 from prepcast.llm.jobs import DOCUMENT_END, tokenizer_file
-from prepcast.llm.language import UNKNOWN, language_of, train_language_model
+from prepcast.llm.language import in_one_language, train_language_model
 from prepcast.llm.packing import pack_documents
 from prepcast.llm.simhash import near_duplicates
 from prepcast.llm.tables import stored
@@ -40,14 +40,12 @@ def _with_key_in(docs: DataFrame, keys: DataFrame, how: str) -> DataFrame:
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without a recognisable language: null, empty and letterless texts.
+    """Drop documents that are not mainly in one known language: mixed, null, empty and letterless texts.
 
-    Without labelled documents to learn from, every text with a letter stays.
+    The languages are those of the labelled documents. Without any to learn from,
+    every text with a letter stays.
     """
-    model = train_language_model(docs, F.lit(True))
-    if model is None:
-        return docs.where(F.col("text").rlike(r"\p{L}"))
-    return docs.where(language_of(spark, model)("text")["lang_pred"] != UNKNOWN)
+    return in_one_language(docs, train_language_model(docs, F.lit(True)))
 
 
 def keep_distinct_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
