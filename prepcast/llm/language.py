@@ -26,7 +26,7 @@ FEATURES, GRAMS, CHUNK_CHARS = 1 << 17, (2, 3, 4), 1_000_000
 # Labelled documents used per language (about), characters of each, and passes over them.
 SAMPLE_DOCS, SAMPLE_CHARS, PASSES = 100, 200_000, 20
 # Least share of a document's letters in one language for the document to be in that language.
-LEAST_SHARE = 0.5
+LEAST_SHARE = 0.4
 # Shortest and longest run of one language in the switching text trained on,
 # and runs in a sequence.
 SHORT_RUN, LONG_RUN, RUNS = 4, 60, 8
