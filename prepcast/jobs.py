@@ -17,6 +17,7 @@ from prepcast.operators import planning as pl
 from prepcast.operators import recipes as rc
 from prepcast.operators import regression as rg
 from prepcast.operators import seasonal as se
+from prepcast.plans import nightly as nl
 from prepcast.plans import orders as od
 from prepcast.plans import reports as rp
 from prepcast.plans import stored as st
@@ -183,6 +184,27 @@ def slot_demand(spark: SparkSession, root: str) -> DataFrame:
     return dm.slot_demand(t.ingredient_lines)
 
 
+# Nights that the demand load takes one by one, after the history before them.
+NIGHTS = 3
+
+
+def nightly_demand_load(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Loads all till lines into the stored slot demand below ``out`` (by default a new
+    folder) in order of arrival, the last nights one by one; returns the log of the loads."""
+    from datetime import timedelta
+
+    inputs = _inputs(spark, root)
+    out = out or run_dir(spark, "nightly")
+    first, last = inputs.pos_lines.select(F.min(nl.load_date()), F.max(nl.load_date())).first()
+    if first is None:
+        return spark.createDataFrame([], nl.LOG_SCHEMA)
+    nights = [last - timedelta(days=k) for k in range(NIGHTS - 1, -1, -1)]
+    nl.load_demand(inputs.pos_lines, inputs.recipes, out, min(first, nights[0]), nights[0] - timedelta(days=1))
+    for night in nights:
+        nl.load_demand(inputs.pos_lines, inputs.recipes, out, night, night)
+    return nl.read_log(spark, out)
+
+
 def ingredient_slot_demand(spark: SparkSession, root: str) -> DataFrame:
     """Raw-ingredient units per store, ingredient, date and slot."""
     _, _, t = _tables(spark, root)
@@ -227,12 +249,16 @@ def fill_five_minute_gaps(spark: SparkSession, root: str) -> DataFrame:
     return _five_minute(spark, root).select(*FIVE_OUT)
 
 
-def refresh_five_minute_actuals(spark: SparkSession, root: str) -> DataFrame:
-    """Stores the dense five-minute actuals per store, replacing those stores."""
+def refresh_five_minute_actuals(spark: SparkSession, root: str, out: str | None = None,
+                                store_ids: list[int] | None = None) -> DataFrame:
+    """Stores the dense five-minute actuals per store below ``out`` (by default a new
+    folder), replacing all stores or those in ``store_ids``; returns the whole stored table."""
     from pyspark.sql import types as T
 
-    out = run_dir(spark, "actuals5")
-    replace_partitions(_five_minute(spark, root).select(*FIVE_OUT), f"{out}/actuals5", ["store_id"])
+    out = out or run_dir(spark, "actuals5")
+    chosen = F.lit(True) if store_ids is None else F.col("store_id").isin(store_ids)
+    actuals = _five_minute(spark, root).select(*FIVE_OUT).where(chosen)
+    replace_partitions(actuals, f"{out}/actuals5", ["store_id"], chosen)
     schema = T.StructType([
         T.StructField("store_id", T.LongType()), T.StructField("product_group", T.StringType()),
         T.StructField("business_date", T.DateType()), T.StructField("hour", T.IntegerType()),
@@ -283,7 +309,8 @@ def persist_profile(spark: SparkSession, root: str, out: str | None = None,
     """Stores the profile per store below ``out`` (by default a new folder),
     replacing all stores or those in ``store_ids``; returns the rows written."""
     out = out or run_dir(spark, "profile")
-    demand = st.write_demand(_inputs(spark, root), f"{out}/demand", S, store_ids)
+    _, _, tables = _tables(spark, root)
+    demand = st.write_demand(tables, f"{out}/demand", S, store_ids)
     return st.write_profile(demand, f"{out}/profile", S, store_ids).select(*DEMAND_OUT, "avg_tenths")
 
 
@@ -301,7 +328,7 @@ def ingredient_order_list(spark: SparkSession, root: str) -> DataFrame:
     """Units of each raw ingredient every store must order for the target week."""
     _, _, t = _tables(spark, root)
     week = se.target_week_rows(forecast_rows(t.demand, S))
-    return od.ingredient_order_list(week, t.ingredient_lines, read_table(spark, root, "ingredients"), S.target_week)
+    return od.ingredient_order_list(week, t.ingredient_sums, read_table(spark, root, "ingredients"), S.target_week)
 
 
 def demand_anomalies(spark: SparkSession, root: str) -> DataFrame:
@@ -574,7 +601,7 @@ def completeness_audit(spark: SparkSession, root: str) -> DataFrame:
         rp.stage_counts("demand", t.demand)
         .unionByName(rp.stage_counts("profile", profile))
         .unionByName(rp.stage_counts("actuals", pl.target_week_actuals(t.demand)))
-        .unionByName(rp.stage_counts("ingredients", rp.ingredient_usage(t.ingredient_lines), per_group=False))
+        .unionByName(rp.stage_counts("ingredients", rp.ingredient_usage(t.ingredient_sums), per_group=False))
     )
     return rp.completeness_audit(stores, counts, S.groups)
 

@@ -38,21 +38,6 @@ def window_bounds(target_weeks, weeks: int = 14, days_after: int = 8) -> tuple[d
     return min(ts) - timedelta(days=7 * weeks), max(ts) + timedelta(days=days_after)
 
 
-def sales_in_window(
-    lines: DataFrame,
-    target_week=date(2016, 5, 1),
-    weeks: int = 14,
-    days_after: int = 8,
-    stores: list[int] | None = None,
-) -> DataFrame:
-    """Lines dated ``T - 7*weeks`` to ``T + days_after`` inclusive, optionally some stores."""
-    lo, hi = window_bounds([target_week], weeks, days_after)
-    out = lines.where(F.col("business_date").between(F.lit(lo), F.lit(hi)))
-    if stores is not None:
-        out = out.where(F.col("store_id").isin([int(s) for s in stores]))
-    return out
-
-
 def window_sales(
     pos: DataFrame,
     target_weeks=(date(2016, 5, 1),),
@@ -78,11 +63,6 @@ def distinct_slots(slots: DataFrame) -> DataFrame:
     return slots.select("hour", "slot").where(F.col("hour").isNotNull() & F.col("slot").isNotNull()).distinct()
 
 
-def calendar_dates(lines: DataFrame) -> DataFrame:
-    """Distinct business dates with any line: the trading days of the calendar."""
-    return lines.select("business_date").distinct()
-
-
 def slot_calendar(lines: DataFrame, slots: DataFrame) -> DataFrame:
     """Every date with any line crossed with every distinct slot.
 
@@ -93,12 +73,6 @@ def slot_calendar(lines: DataFrame, slots: DataFrame) -> DataFrame:
     return base.select(F.inline(calendar_cells(F.col("_dates"), F.col("_slots"))))
 
 
-def sales_on_calendar(lines: DataFrame, calendar: DataFrame) -> DataFrame:
-    """Lines whose business date is a calendar date, whatever their clock time."""
-    dates = F.broadcast(calendar.select("business_date").distinct())
-    return lines.join(dates, "business_date", "left_semi").select(*lines.columns)
-
-
 def sales_to_ingredients(lines: DataFrame, recipes: DataFrame) -> DataFrame:
     """Expand each sale into its recipe rows; items without a recipe drop out."""
     r = broadcast_bounded(recipes.select(*recipes.columns), MAX_BROADCAST_RECIPES)
@@ -147,30 +121,38 @@ def assign_target_weeks(
     return df.withColumn("target_week", F.explode(inside))
 
 
-def selling_stores(window_lines: DataFrame, recipes: DataFrame, target_weeks,
-                   weeks: int = 14, days_after: int = 8) -> DataFrame:
-    """``(target_week, store_id)`` of stores with a line of a recipe item in
-    the week's model window: the stores that have demand.
+def window_sums(lines: DataFrame, recipes: DataFrame) -> DataFrame:
+    """Units per store, ingredient, group, date and slot: all that planning reads of the sales.
 
-    Resends do not change which stores sold, so ``window_lines`` may be the
-    filtered feed before deduplication. Only store, item and date are read;
-    the recipe items are broadcast behind a size check, and the distinct
-    pairs are combined within each task before any shuffle.
+    The trading dates, the stores that sell, slot demand and ingredient usage
+    follow from these rows, so the lines themselves are read once. Lines without a
+    recipe still prove a trading date: they leave one row for each date, all
+    else null. Combined within each task first, a busy store reaches the shuffle
+    as one row per slot and ingredient.
     """
-    items = broadcast_bounded(recipes.select("item_id").distinct(), MAX_BROADCAST_RECIPES)
-    days = (
-        window_lines.select("store_id", "item_id", "business_date")
-        .join(items, "item_id", "left_semi")
-        .select("store_id", "business_date")
-        .distinct()
+    r = broadcast_bounded(recipes.select("item_id", "ingredient_id", "product_group", "qty"), MAX_BROADCAST_RECIPES)
+    used = F.col("product_group").isNotNull()
+    keys = ["store_id", "hour", slot_of("minute").alias("slot")]
+    return (
+        lines.join(r, "item_id", "left")
+        .select("business_date", "ingredient_id", "product_group", "qty", used.alias("_used"), *keys)
+        .groupBy("business_date", "ingredient_id", "product_group",
+                 *[F.when(F.col("_used"), F.col(k)).alias(k) for k in ("store_id", "hour", "slot")])
+        .agg(F.sum("qty").cast("long").alias("qty"))
+    )
+
+
+def demand_of_sums(sums: DataFrame) -> DataFrame:
+    """:func:`slot_demand` of the lines behind ``sums`` (see :func:`window_sums`)."""
+    return (
+        sums.where(F.col("product_group").isNotNull()).groupBy(*KEY).agg(F.sum("qty").cast("long").alias("qty"))
+        .withColumn("day_of_week", weekday("business_date")).select(*DEMAND_COLUMNS)
     )
-    return assign_target_weeks(days, target_weeks, weeks, days_after).select("target_week", "store_id").distinct()
 
 
 def store_series(stores: DataFrame, selling: DataFrame, target_weeks, groups=PRODUCT_GROUPS) -> DataFrame:
     """Series ``(target_week, store_id, product_group)``: stores with hours and
-    stores with demand (``selling``, see :func:`selling_stores`), each in every
-    product group."""
+    stores with demand (``selling``), each in every product group."""
     weeks = F.array(*[as_date(t) for t in target_weeks])
     with_hours = stores.select(F.explode(weeks).alias("target_week"), "store_id")
     return (

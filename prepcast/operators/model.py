@@ -38,21 +38,14 @@ def trailing_denominator(forecast: DataFrame, series: list[str] = SERIES) -> Dat
 def pad_horizon(forecast: DataFrame, n: int = 46, series: list[str] = SERIES) -> DataFrame:
     """Numbers each series from ``seq = 0`` and appends ``n`` copies of its
     last row, so look-ahead windows never run past the end."""
-    numbered = forecast.withColumn("seq", (F.row_number().over(series_order(series)) - 1).cast("long"))
-    cols = ["business_date", "hour", "slot", "forecast_tenths"]
-    last = numbered.groupBy(*series).agg(F.max_by(F.struct(*cols), "seq").alias("_last"), F.max("seq").alias("_top"))
-    pads = last.select(
-        *series, "_top", "_last", F.explode(F.sequence(F.lit(1), F.lit(n))).alias("_k"),
-    ).select(
-        *series,
-        (F.col("_top") + F.col("_k")).cast("long").alias("seq"),
-        *[F.col(f"_last.{c}").alias(c) for c in cols],
-    )
-    keep = [*series, "seq", *cols]
-    return (
-        numbered.select(*keep).withColumn("is_padding", F.lit(False))
-        .unionByName(pads.select(*keep).withColumn("is_padding", F.lit(True)))
+    w = series_order(series)
+    numbered = forecast.select(
+        *series, *ORDER, "forecast_tenths", (F.row_number().over(w) - 1).cast("long").alias("seq"),
+        F.lead(F.lit(False), 1, True).over(w).alias("_last"),
     )
+    copies = F.sequence(F.lit(0), F.when(F.col("_last"), F.lit(n)).otherwise(F.lit(0)))
+    return numbered.withColumn("_k", F.explode(copies)).select(
+        *series, (F.col("seq") + F.col("_k")).alias("seq"), *ORDER, "forecast_tenths", (F.col("_k") > 0).alias("is_padding"))
 
 
 def opening_flags(df: DataFrame, rule: str = "as_written") -> DataFrame:

@@ -3,8 +3,7 @@
 ``demand_tables`` turns raw inputs into the dense demand table,
 ``build_model`` turns demand into next week's planning model and
 ``plan_production`` turns a model and actual demand into the cooking plan.
-``weekly_plan`` chains all three as one lazy plan. Several target weeks can be
-processed together: every table carries ``target_week`` in its series key.
+Several target weeks can be processed together: every table carries ``target_week`` in its series key.
 
 Shuffles on the way: one on ``line_id`` to drop resends (narrow rows of the
 window only), one to aggregate demand per slot (after map-side partial
@@ -16,6 +15,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from datetime import date
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,8 +23,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import Column
 
 from prepcast.operators.demand import (
-    SERIES, assign_target_weeks, date_set, fill_slot_gaps, sales_to_ingredients, slot_demand,
-    selling_stores, slot_set, store_series, window_bounds, window_sales,
+    SERIES, assign_target_weeks, date_set, demand_of_sums, fill_slot_gaps, sales_to_ingredients, slot_set,
+    store_series, window_sales, window_sums,
 )
 from prepcast.operators.model import hours_factor, trailing_denominator
 from prepcast.operators.planning import (
@@ -34,7 +34,6 @@ from prepcast.operators.recipes import recipe_map
 from prepcast.operators.seasonal import demand_profile, seasonal_stats, week_ahead_forecast
 from prepcast.operators.demand import cluster_by_series
 from prepcast.settings import DEFAULT, Settings, shared_dir
-from prepcast.sources.pos import is_valid_line
 from prepcast.sources.store_hours import parse_store_hours
 from prepcast.sources.tables import read_table
 
@@ -75,19 +74,6 @@ class Inputs:
         return parse_store_hours(self.store_hours_raw)
 
 
-@dataclass
-class DemandTables:
-    """Intermediate tables of the demand path; all lazy."""
-
-    lines: DataFrame
-    ingredient_lines: DataFrame
-    slot_demand: DataFrame
-    dates: Column
-    slots: Column
-    series: DataFrame
-    demand: DataFrame
-
-
 def target_weeks_of(settings: Settings, target_weeks=None) -> list[date]:
     return list(target_weeks) if target_weeks else [settings.target_week]
 
@@ -103,31 +89,79 @@ def checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+@dataclass
+class DemandTables:
+    """The tables of the demand path, each made when it is first read.
+
+    ``sums`` is computed once and checkpointed: the calendar, the series, slot
+    demand and ingredient usage all come from it, so the raw sales are scanned
+    once. ``lines`` and ``ingredient_lines`` are for reports on single sales.
+    """
+
+    inputs: Inputs
+    settings: Settings
+    weeks: list[date]
+    stores: DataFrame | None = None
+    materialize: bool = False
+
+    @cached_property
+    def lines(self) -> DataFrame:
+        """Valid lines of the model windows, once each."""
+        return window_sales(self.inputs.pos_lines, self.weeks, self.settings.weeks, self.settings.days_after)
+
+    @cached_property
+    def ingredient_lines(self) -> DataFrame:
+        """The lines expanded into their recipe rows."""
+        return sales_to_ingredients(self.lines, self.inputs.recipes)
+
+    @cached_property
+    def sums(self) -> DataFrame:
+        """Units per store, ingredient and slot, and a row for each date without any."""
+        return checkpointed(window_sums(self.lines, self.inputs.recipes))
+
+    @cached_property
+    def ingredient_sums(self) -> DataFrame:
+        """``sums`` of lines with a recipe."""
+        return self.sums.where(F.col("product_group").isNotNull())
+
+    @cached_property
+    def slot_demand(self) -> DataFrame:
+        """Demand per slot that sold, for each target week whose window holds it."""
+        return assign_target_weeks(demand_of_sums(self.sums), self.weeks, self.settings.weeks, self.settings.days_after)
+
+    @cached_property
+    def dates(self) -> Column:
+        """The trading dates of all stores."""
+        return date_set(self.sums)
+
+    @cached_property
+    def slots(self) -> Column:
+        return slot_set(self.inputs.slot_grid)
+
+    @cached_property
+    def series(self) -> DataFrame:
+        """Stores with hours or demand, in every product group."""
+        selling = self.slot_demand.select("target_week", "store_id").distinct()
+        stores = self.stores if self.stores is not None else self.inputs.stores
+        return store_series(stores, selling, self.weeks, self.settings.groups)
+
+    @cached_property
+    def demand(self) -> DataFrame:
+        """The dense demand table, checkpointed if ``materialize``."""
+        filled = fill_slot_gaps(self.series, self.dates, self.slots, self.slot_demand, self.settings.weeks,
+                                self.settings.days_after)
+        return checkpointed(filled) if self.materialize else filled
+
+
 def demand_tables(inputs: Inputs, settings: Settings = DEFAULT, target_weeks=None,
                   stores: DataFrame | None = None, materialize: bool = False) -> DemandTables:
-    """Valid window lines, their recipe rows, slot demand, calendar, series and
-    the dense demand table, for one or several target weeks.
+    """The demand path for one or several target weeks.
 
     With ``materialize`` the dense demand is checkpointed (see
     :func:`checkpointed`): do so when several outputs read it, such as a
     model and its actuals.
     """
-    weeks = target_weeks_of(settings, target_weeks)
-    lines = window_sales(inputs.pos_lines, weeks, settings.weeks, settings.days_after)
-    ingredient_lines = sales_to_ingredients(lines, inputs.recipes)
-    sd = assign_target_weeks(slot_demand(ingredient_lines), weeks, settings.weeks, settings.days_after)
-    # The calendar needs only the set of dates, which resends do not change:
-    # it is read from the filtered feed without the deduplication shuffle.
-    lo, hi = window_bounds(weeks, settings.weeks, settings.days_after)
-    dated = inputs.pos_lines.where(is_valid_line() & F.col("business_date").between(F.lit(lo), F.lit(hi)))
-    dates = date_set(dated)
-    slots = slot_set(inputs.slot_grid)
-    selling = selling_stores(dated, inputs.recipes, weeks, settings.weeks, settings.days_after)
-    series = store_series(stores if stores is not None else inputs.stores, selling, weeks, settings.groups)
-    demand = fill_slot_gaps(series, dates, slots, sd, settings.weeks, settings.days_after)
-    if materialize:
-        demand = checkpointed(demand)
-    return DemandTables(lines, ingredient_lines, sd, dates, slots, series, demand)
+    return DemandTables(inputs, settings, target_weeks_of(settings, target_weeks), stores, materialize)
 
 
 def forecast_rows(demand: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
@@ -173,11 +207,3 @@ def plan_production(model: DataFrame, demand: DataFrame, settings: Settings = DE
     if hold_slots is None:
         return inventory_ledger(targets, settings.batch, series)
     return expiry_ledger(targets, settings.batch, hold_slots, series)
-
-
-def weekly_plan(inputs: Inputs, settings: Settings = DEFAULT) -> DataFrame:
-    """Raw tables to the cooking plan of the target week, as one lazy plan."""
-    stores = inputs.stores
-    tables = demand_tables(inputs, settings, stores=stores, materialize=True)
-    model = build_model(tables.demand, stores, settings)
-    return plan_production(model, tables.demand, settings)

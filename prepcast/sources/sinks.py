@@ -2,23 +2,32 @@
 
 Every writer uses dynamic partition overwrite, so a run replaces exactly the
 partitions (stores, target weeks) it writes and leaves the others untouched,
-and a rerun with the same input leaves one copy. Readers declare the schema,
-so partition columns come back with their written types.
+and a rerun with the same input leaves one copy. Partitions are switched over
+when the job commits; a failed run leaves the old rows. Readers declare the
+schema, so partition columns come back with their written types.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from prepcast.settings import shared_dir
 
-def replace_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
-    """Write ``df`` partitioned by ``partition_by``, replacing only those partitions.
+
+def replace_partitions(df: DataFrame, path: str, partition_by: list[str], replaced: Column | None = None) -> None:
+    """Write ``df`` partitioned by ``partition_by``, replacing the stored rows of these partitions.
+
+    ``replaced`` is a condition on partition columns: of the stored partitions for
+    which it holds, those without new rows are emptied too. An emptied partition
+    keeps one row with nulls in all other columns, which :func:`read_partitioned` skips.
 
     Rows are clustered by the partition columns first, so each partition is
     written by one task into one file.
     """
+    if replaced is not None:
+        df = df.unionByName(_emptied(df, path, partition_by, replaced), allowMissingColumns=True)
     (
         df.repartition(*partition_by)
         .write.mode("overwrite")
@@ -28,17 +37,33 @@ def replace_partitions(df: DataFrame, path: str, partition_by: list[str]) -> Non
     )
 
 
+def _emptied(df: DataFrame, path: str, partition_by: list[str], replaced: Column) -> DataFrame:
+    """Partition values stored at ``path`` for which ``replaced`` holds and ``df`` has no rows."""
+    spark = df.sparkSession
+    shared_dir(spark)
+    keys = StructType([df.schema[c] for c in partition_by])
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    if not folder.getFileSystem(spark._jsc.hadoopConfiguration()).exists(folder):
+        return spark.createDataFrame([], keys)
+    stored = spark.read.schema(df.schema).parquet(path).where(replaced).select(*partition_by).distinct()
+    # The list of partitions is read before they are replaced; it has no sales in it.
+    return stored.join(df.select(*partition_by).distinct(), partition_by, "left_anti").checkpoint()
+
+
 def read_partitioned(
     spark: SparkSession, path: str, schema: StructType, where=None
 ) -> DataFrame:
     """Read a partitioned table with its declared schema, columns in schema order.
 
-    A missing table is an error; a week or store it does not hold gives no rows.
+    A missing table is an error; a week or store it does not hold gives no rows,
+    nor does one that was emptied.
     ``where`` is a filter on partition columns, which prunes the folders scanned.
     """
     df = spark.read.schema(schema).parquet(path)
     if where is not None:
         df = df.where(where)
+    if "business_date" in schema.fieldNames():
+        df = df.where(F.col("business_date").isNotNull())
     return df.select(*schema.fieldNames())
 
 
@@ -47,11 +72,13 @@ def write_model(
     path: str,
     coefficient: float | None,
     tags: dict[str, str] | None = None,
+    replaced: Column | None = None,
 ) -> None:
     """Save a model per target week and store with its coefficient and tags.
 
     With ``coefficient=None`` the rows keep the ``coefficient`` they carry.
-    Rewriting a week and store replaces exactly those rows.
+    Rewriting a week and store replaces exactly those rows, and those for which
+    ``replaced`` holds (see :func:`replace_partitions`).
     """
     tag_items = []
     for k, v in sorted((tags or {}).items()):
@@ -59,7 +86,7 @@ def write_model(
     tag_map = F.create_map(*tag_items) if tag_items else F.create_map().cast("map<string,string>")
     if coefficient is not None:
         model = model.withColumn("coefficient", F.lit(float(coefficient)))
-    replace_partitions(model.withColumn("tags", tag_map), path, ["target_week", "store_id"])
+    replace_partitions(model.withColumn("tags", tag_map), path, ["target_week", "store_id"], replaced)
 
 
 def read_model(
@@ -81,9 +108,10 @@ def read_model(
     return read_partitioned(spark, path, schema, cond)
 
 
-def write_plan(plan: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
+def write_plan(plan: DataFrame, path: str, partition_by: list[str] | None = None,
+               replaced: Column | None = None) -> None:
     """Save a plan, replacing the partitions (default target week and store) it holds."""
-    replace_partitions(plan, path, partition_by or ["target_week", "store_id"])
+    replace_partitions(plan, path, partition_by or ["target_week", "store_id"], replaced)
 
 
 def export_table(df: DataFrame, path: str, store_col: str, order_by: list[str], text_col: str) -> None:

@@ -150,17 +150,19 @@ def test_anomaly_needs_three_deviations(spark):
     assert [(r.store_id, r.qty) for r in flagged] == [(2, 6)]
 
 
-def test_selling_stores_are_stores_with_recipe_demand_in_the_window(spark):
-    """Made-up lines: store 1 sells a recipe item in the window (twice, as a
-    resend), store 2 only an item without a recipe, store 3 a recipe item
-    before the window. Only store 1 has demand."""
-    from prepcast.operators.demand import selling_stores
+def test_sums_keep_the_dates_of_lines_without_a_recipe(spark):
+    """Made-up lines: store 1 sells a recipe item twice in one slot, stores 2 and 3
+    only an item without a recipe. Only store 1 has demand, but all dates count."""
+    from prepcast.operators.demand import date_set, demand_of_sums, window_sums
 
-    recipes = spark.createDataFrame([(11, 1, "E", 2), (11, 1, "T", 0)],
+    recipes = spark.createDataFrame([(11, 1, "E", 2), (11, 4, "E", 1), (11, 1, "T", 0)],
                                     "item_id long, ingredient_id long, product_group string, qty long")
+    day = dt.date(2016, 4, 20)
     lines = spark.createDataFrame(
-        [(1, 11, dt.date(2016, 4, 20)), (1, 11, dt.date(2016, 4, 20)), (2, 99, dt.date(2016, 4, 20)),
-         (3, 11, dt.date(2016, 1, 2))],
-        "store_id long, item_id long, business_date date")
-    got = [(r.target_week, r.store_id) for r in selling_stores(lines, recipes, [T]).collect()]
-    assert got == [(T, 1)]
+        [(1, 1, 11, day, 10, 1), (2, 1, 11, day, 10, 9), (3, 2, 99, day, 10, 1), (4, 3, 99, dt.date(2016, 4, 21), 9, 0)],
+        "line_id long, store_id long, item_id long, business_date date, hour int, minute int")
+    sums = window_sums(lines, recipes)
+    assert sums.count() == 5
+    got = sorted((r.store_id, r.product_group, r.hour, r.slot, r.qty) for r in demand_of_sums(sums).collect())
+    assert got == [(1, "E", 10, 0, 6), (1, "T", 10, 0, 0)]
+    assert spark.range(1).select(date_set(sums).alias("d")).first().d == [day, dt.date(2016, 4, 21)]
