@@ -150,6 +150,7 @@ def ledger_inputs(model: DataFrame, lead: int = 1, days: int = 7, series: list[s
         a(0).cast("long").alias("a_m"), a(1).cast("long").alias("a_next"),
         F.col("_f_m").cast("long").alias("f_m"),
         (F.lit(10000) * (a(1) + a(2) + a(3))).cast("long").alias("cap_u"),
+        "forecast_tenths", "is_open",
     )
 
 
