@@ -26,7 +26,7 @@ def replace_partitions(df: DataFrame, path: str, partition_by: list[str], replac
     Rows are clustered by the partition columns first, so each partition is
     written by one task into one file.
     """
-    if replaced is not None:
+    if replaced is not None and _exists(df.sparkSession, path):
         df = df.unionByName(_emptied(df, path, partition_by, replaced), allowMissingColumns=True)
     (
         df.repartition(*partition_by)
@@ -37,15 +37,15 @@ def replace_partitions(df: DataFrame, path: str, partition_by: list[str], replac
     )
 
 
+def _exists(spark: SparkSession, path: str) -> bool:
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return folder.getFileSystem(spark._jsc.hadoopConfiguration()).exists(folder)
+
+
 def _emptied(df: DataFrame, path: str, partition_by: list[str], replaced: Column) -> DataFrame:
     """Partition values stored at ``path`` for which ``replaced`` holds and ``df`` has no rows."""
-    spark = df.sparkSession
-    shared_dir(spark)
-    keys = StructType([df.schema[c] for c in partition_by])
-    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
-    if not folder.getFileSystem(spark._jsc.hadoopConfiguration()).exists(folder):
-        return spark.createDataFrame([], keys)
-    stored = spark.read.schema(df.schema).parquet(path).where(replaced).select(*partition_by).distinct()
+    shared_dir(df.sparkSession)
+    stored = df.sparkSession.read.schema(df.schema).parquet(path).where(replaced).select(*partition_by).distinct()
     # The list of partitions is read before they are replaced; it has no sales in it.
     return stored.join(df.select(*partition_by).distinct(), partition_by, "left_anti").checkpoint()
 
