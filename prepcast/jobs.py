@@ -8,6 +8,8 @@ jobs return a lazy DataFrame; nothing is collected to the driver.
 
 from __future__ import annotations
 
+from datetime import date, timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,8 +19,10 @@ from prepcast.operators import planning as pl
 from prepcast.operators import recipes as rc
 from prepcast.operators import regression as rg
 from prepcast.operators import seasonal as se
+from prepcast.plans import kitchen as kt
 from prepcast.plans import nightly as nl
 from prepcast.plans import orders as od
+from prepcast.plans import refresh as rf
 from prepcast.plans import reports as rp
 from prepcast.plans import stored as st
 from prepcast.plans import tuning as tu
@@ -184,25 +188,40 @@ def slot_demand(spark: SparkSession, root: str) -> DataFrame:
     return dm.slot_demand(t.ingredient_lines)
 
 
-# Nights that the demand load takes one by one, after the history before them.
+# Nights that a nightly job loads one by one, after the history before them.
 NIGHTS = 3
 
 
+def _loads(pos: DataFrame) -> list[tuple[date, date]]:
+    """First and last day of each load that brings in all of ``pos``: the history, then the last nights."""
+    first, last = pos.select(F.min(nl.load_date()), F.max(nl.load_date())).first()
+    if first is None:
+        return []
+    nights = [last - timedelta(days=k) for k in range(NIGHTS - 1, -1, -1)]
+    return [(min(first, nights[0]), nights[0] - timedelta(days=1)), *[(night, night) for night in nights]]
+
+
 def nightly_demand_load(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Loads all till lines into the stored slot demand below ``out`` (by default a new
     folder) in order of arrival, the last nights one by one; returns the log of the loads."""
-    from datetime import timedelta
-
     inputs = _inputs(spark, root)
     out = out or run_dir(spark, "nightly")
-    first, last = inputs.pos_lines.select(F.min(nl.load_date()), F.max(nl.load_date())).first()
-    if first is None:
-        return spark.createDataFrame([], nl.LOG_SCHEMA)
-    nights = [last - timedelta(days=k) for k in range(NIGHTS - 1, -1, -1)]
-    nl.load_demand(inputs.pos_lines, inputs.recipes, out, min(first, nights[0]), nights[0] - timedelta(days=1))
-    for night in nights:
-        nl.load_demand(inputs.pos_lines, inputs.recipes, out, night, night)
-    return nl.read_log(spark, out)
+    loads = _loads(inputs.pos_lines)
+    for first, last in loads:
+        nl.load_demand(inputs.pos_lines, inputs.recipes, out, first, last)
+    return nl.read_log(spark, out) if loads else spark.createDataFrame([], nl.LOG_SCHEMA)
+
+
+def nightly_forecast_refresh(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Brings the stored forecast of the target week below ``out`` (by default a new folder)
+    up to date with all till lines in order of arrival, the last nights one by one;
+    returns how far each load moved each series."""
+    inputs = _inputs(spark, root)
+    out = out or run_dir(spark, "refresh")
+    loads = _loads(inputs.pos_lines)
+    for first, last in loads:
+        rf.refresh_forecast(inputs.pos_lines, inputs.recipes, inputs.stores, inputs.slot_grid, out, first, last, S)
+    return rf.read_log(spark, out) if loads else spark.createDataFrame([], rf.LOG_SCHEMA)
 
 
 def ingredient_slot_demand(spark: SparkSession, root: str) -> DataFrame:
@@ -353,8 +372,6 @@ BACKTEST_WEEKS = ["2016-04-03", "2016-04-10", "2016-04-17", "2016-04-24", "2016-
 def rolling_backtest(spark: SparkSession, root: str) -> DataFrame:
     """Forecast error of several past target weeks, each rebuilt from its own
     window, calendar and series, all in one plan keyed by target week."""
-    from datetime import date
-
     weeks = [date.fromisoformat(w) for w in BACKTEST_WEEKS]
     inputs = _inputs(spark, root)
     t = demand_tables(inputs, S, target_weeks=weeks, stores=inputs.stores, materialize=True)
@@ -367,8 +384,6 @@ def rolling_backtest(spark: SparkSession, root: str) -> DataFrame:
 
 def regression_backtest(spark: SparkSession, root: str) -> DataFrame:
     """Error of the regression's forecast over the backtest weeks, next to the seasonal one's."""
-    from datetime import date
-
     weeks = [date.fromisoformat(w) for w in BACKTEST_WEEKS]
     inputs = _inputs(spark, root)
     t = demand_tables(inputs, S, target_weeks=weeks, stores=inputs.stores, materialize=True)
@@ -533,6 +548,20 @@ def weekly_plan(spark: SparkSession, root: str, out: str | None = None,
     return plan_production(spark, root, out, store_ids)
 
 
+def ingredient_cook_plan(spark: SparkSession, root: str, out: str | None = None,
+                         store_ids: list[int] | None = None) -> DataFrame:
+    """The target week's cooking plan per raw ingredient, stored below ``out`` (by
+    default a new folder) for all stores or those in ``store_ids``; returns the rows written."""
+    out = out or run_dir(spark, "kitchen")
+    _, stores, t = _tables(spark, root)
+    replaced = F.col("target_week") == F.lit(S.target_week)
+    if store_ids is not None:
+        chosen = F.col("store_id").isin(store_ids)
+        stores, replaced = stores.where(chosen), replaced & chosen
+    plan = kt.write_ingredient_plan(t, stores, f"{out}/ingredient_plan", replaced)
+    return plan.select("store_id", "ingredient_id", "business_date", "hour", "slot", *kt.COUNTS)
+
+
 def tune_coefficient(spark: SparkSession, root: str) -> DataFrame:
     """Waste and shortage of past weeks per store and coefficient, the best one marked."""
     balances = tu.coefficient_balances(_inputs(spark, root), tu.PAST_WEEKS, tu.CANDIDATES, S)

@@ -121,7 +121,7 @@ def assign_target_weeks(
     return df.withColumn("target_week", F.explode(inside))
 
 
-def window_sums(lines: DataFrame, recipes: DataFrame) -> DataFrame:
+def window_sums(lines: DataFrame, recipes: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """Units per store, ingredient, group, date and slot: all that planning reads of the sales.
 
     The trading dates, the stores that sell, slot demand and ingredient usage
@@ -129,14 +129,15 @@ def window_sums(lines: DataFrame, recipes: DataFrame) -> DataFrame:
     recipe still prove a trading date: they leave one row for each date, all
     else null. Combined within each task first, a busy store reaches the shuffle
     as one row per slot and ingredient.
+    ``by`` names more columns of the lines to keep apart.
     """
     r = broadcast_bounded(recipes.select("item_id", "ingredient_id", "product_group", "qty"), MAX_BROADCAST_RECIPES)
     used = F.col("product_group").isNotNull()
     keys = ["store_id", "hour", slot_of("minute").alias("slot")]
     return (
         lines.join(r, "item_id", "left")
-        .select("business_date", "ingredient_id", "product_group", "qty", used.alias("_used"), *keys)
-        .groupBy("business_date", "ingredient_id", "product_group",
+        .select(*by, "business_date", "ingredient_id", "product_group", "qty", used.alias("_used"), *keys)
+        .groupBy(*by, "business_date", "ingredient_id", "product_group",
                  *[F.when(F.col("_used"), F.col(k)).alias(k) for k in ("store_id", "hour", "slot")])
         .agg(F.sum("qty").cast("long").alias("qty"))
     )
@@ -233,6 +234,7 @@ def dense_fill(
     values: DataFrame,
     cell_cols: list[str],
     value_col: str = "qty",
+    series_key: list[str] = SERIES,
 ) -> DataFrame:
     """Every series on every cell, with ``values`` or zero.
 
@@ -242,11 +244,11 @@ def dense_fill(
     clustered by series once; the sum per key and the later per-series
     windows reuse that layout.
     """
-    grid = series.select(*SERIES, F.inline(cells)).withColumn(value_col, F.lit(0).cast("long"))
-    key = [*SERIES, *cell_cols]
+    grid = series.select(*series_key, F.inline(cells)).withColumn(value_col, F.lit(0).cast("long"))
+    key = [*series_key, *cell_cols]
     rows = grid.unionByName(values.select(*key, value_col))
     return (
-        cluster_by_series(rows)
+        cluster_by_series(rows, series_key)
         .groupBy(*key)
         .agg(F.sum(value_col).cast("long").alias(value_col))
         .withColumn("day_of_week", weekday("business_date"))
@@ -254,7 +256,7 @@ def dense_fill(
 
 
 def fill_slot_gaps(series: DataFrame, dates: Column, slots: Column, demand: DataFrame,
-                   weeks: int = 14, days_after: int = 8) -> DataFrame:
+                   weeks: int = 14, days_after: int = 8, series_key: list[str] = SERIES) -> DataFrame:
     """Demand completed to every series on every calendar slot of its model
     window, zero where nothing sold, plus off-grid demand rows unchanged.
 
@@ -263,8 +265,8 @@ def fill_slot_gaps(series: DataFrame, dates: Column, slots: Column, demand: Data
     """
     cells = calendar_cells(window_dates(F.col("_dates"), weeks, days_after), F.col("_slots"))
     filled = dense_fill(with_arrays(series, _dates=dates, _slots=slots), cells, demand,
-                        ["business_date", "hour", "slot"])
-    return filled.select(*WEEK_KEY, "day_of_week", "qty")
+                        ["business_date", "hour", "slot"], series_key=series_key)
+    return filled.select(*series_key, "business_date", "hour", "slot", "day_of_week", "qty")
 
 
 def off_grid_demand(demand: DataFrame, slots: DataFrame) -> DataFrame:

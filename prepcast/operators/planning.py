@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 
 from prepcast.functions.columns import batch_round as batch_round_col
 from prepcast.functions.columns import next_batch
-from prepcast.operators.demand import SERIES, WEEK_KEY
+from prepcast.operators.demand import SERIES
 from prepcast.operators.model import ORDER, MODEL_STEPS, series_order
 from prepcast.operators.seasonal import target_week_rows
 from prepcast.functions.shipping import ship_with_tasks
@@ -30,9 +30,9 @@ from prepcast.sqltext import with_steps
 ship_with_tasks(__name__)
 
 
-def target_week_actuals(demand: DataFrame, days: int = 9) -> DataFrame:
+def target_week_actuals(demand: DataFrame, days: int = 9, series: list[str] = SERIES) -> DataFrame:
     """Actual slot demand from ``T`` to ``T + days - 1``, zero rows included."""
-    return target_week_rows(demand, days).select(*WEEK_KEY, "qty")
+    return target_week_rows(demand, days).select(*series, *ORDER, "qty")
 
 
 def align_forecast_actuals(model: DataFrame, actuals: DataFrame, series: list[str] = SERIES) -> DataFrame:

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from prepcast.operators.demand import DEMAND_STEPS, SERIES, WEEK_KEY
+from prepcast.operators.demand import DEMAND_STEPS, SERIES
 from prepcast.sqltext import with_steps
 
 
@@ -44,7 +44,7 @@ def demand_profile(stats: DataFrame, days_before: int = 8, days_after: int = 8)
     ).withColumn("avg_tenths", F.coalesce("avg_tenths", F.lit(0).cast("long")))
 
 
-def week_ahead_forecast(profile: DataFrame, shift_days: int = 7) -> DataFrame:
+def week_ahead_forecast(profile: DataFrame, shift_days: int = 7, series: list[str] = SERIES) -> DataFrame:
     """Moves each profile row's average ``shift_days`` forward as its forecast.
 
     Forecasts for ``T`` to ``T+6`` come from rows dated before ``T`` only.
@@ -53,7 +53,7 @@ def week_ahead_forecast(profile: DataFrame, shift_days: int = 7) -> DataFrame:
     """
     cols = [c for c in ("qty_mean", "qty_std", "qty_var") if c in profile.columns]
     return profile.select(
-        *SERIES,
+        *series,
         F.date_add("business_date", shift_days).alias("business_date"),
         "hour", "slot", "day_of_week",
         F.col("avg_tenths").alias("forecast_tenths"),

@@ -52,13 +52,17 @@ def _start_of(day: date) -> Column:
     return F.timestamp_seconds(F.lit((day - date(1970, 1, 1)).days * 86400))
 
 
+def arrived_between(first: date, last: date) -> Column:
+    """Whether a line's :func:`load_date` is within ``[first, last]``, as a filter that scans can use."""
+    return (F.col("received_at") >= _start_of(first)) & (F.col("received_at") < _start_of(last + timedelta(days=1)))
+
+
 def arrivals(pos: DataFrame, recipes: DataFrame, first: date, last: date) -> DataFrame:
     """Units and lines per load and slot of the valid lines that arrived from ``first`` to ``last``.
 
     A line is counted with one of its recipe rows, so the lines add up over groups and slots.
     """
-    came = (F.col("received_at") >= _start_of(first)) & (F.col("received_at") < _start_of(last + timedelta(days=1)))
-    lines = drop_resends(pos.where(is_valid_line() & came).select(
+    lines = drop_resends(pos.where(is_valid_line() & arrived_between(first, last)).select(
         "line_id", "store_id", "item_id", "business_date", "hour", "minute", load_date().alias("load_date")))
     row = F.row_number().over(Window.partitionBy("item_id").orderBy("product_group", "ingredient_id"))
     marked = recipes.select("item_id", "product_group", "qty", (row == 1).cast("long").alias("lines"))

@@ -198,7 +198,7 @@ def plan_production(model: DataFrame, demand: DataFrame, settings: Settings = DE
     storage are clustered by series first (``cluster=True``); inputs from
     the in-memory pipeline already are.
     """
-    actuals = target_week_actuals(demand)
+    actuals = target_week_actuals(demand, series=series)
     if cluster:
         model = cluster_by_series(model, series)
         actuals = cluster_by_series(actuals, series)
