@@ -291,33 +291,21 @@ def similar_documents(
     smallest doc_id of its group. A text of fewer words has one n-gram, all of it. Null and
     wordless texts have none and stay alone. Null ids never name a group that has others.
 
-    N-grams, and whole sets of them, are told apart by 64-bit hashes.
+    N-grams, whole sets of them and texts are told apart by 64-bit hashes.
     """
     sets = stored(ngram_sets(docs, words, percent), "ngram-sets")
-    one_text = F.min(F.struct("text_hash", "doc_id")).alias("text")
+    one_text = F.min("text_hash").alias("text_hash")
     nodes = sets.groupBy("node").agg(one_text, F.first("n_shingles").alias("n")).join(_candidates(sets), "node")
-    nodes = stored(nodes.select("node", "root", "n", "text.*"), "ngram-nodes")
-    placed = stored(_in_blocks(nodes, "root", F.col("n") + DOCUMENT, block), "ngram-blocks")
-    wanted = placed.select("text_hash", "doc_id", "node").distinct()
-
-    def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for start in range(0, batch.num_rows, 1_000):
-                part = batch.slice(start, 1_000)
-                found = [ngrams(text.as_py(), words).tobytes() for text in part.column(1).cast(pa.binary())]
-                yield pa.RecordBatch.from_arrays([part.column(0), pa.array(found, pa.binary())], ["node", "grams"])
-
-    own = docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash")).alias("own")
-    same = (F.col("own.text_hash") == F.col("wanted.text_hash")) & F.col("own.doc_id").eqNullSafe(F.col("wanted.doc_id"))
-    rows = own.join(wanted.alias("wanted"), same).select("node", "text").mapInArrow(listed, "node long, grams binary")
+    placed = stored(_in_blocks(stored(nodes, "ngram-nodes"), "root", F.col("n") + DOCUMENT, block), "ngram-blocks")
 
     def multiply(group: pd.DataFrame) -> pd.DataFrame:
-        group = group.drop_duplicates("node")
-        node = group["node"].to_numpy()
-        return _moved(node, linked([np.frombuffer(grams, np.uint64) for grams in group["grams"]], percent))
+        sets = [ngrams(text.encode(), words) for text in group["text"]]
+        return _moved(group["node"].to_numpy(), linked(sets, percent))
 
+    # Texts travel, not their n-grams, which take more room. Copies are dropped within each task first.
+    texts = docs.select(F.xxhash64("text").alias("text_hash"), "text").dropDuplicates(["text_hash"])
     links = (
-        rows.dropDuplicates(["node"]).join(placed.select("node", "block", "first", "second"), "node")
+        texts.join(placed.select("text_hash", "node", "block", "first", "second"), "text_hash")
         .groupBy("block", "first", "second").applyInPandas(multiply, "a long, b long")
     )
     roots = components(links)
