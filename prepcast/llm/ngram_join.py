@@ -26,6 +26,10 @@ SHINGLE_WORDS, PERCENT = 4, 85
 BLOCK_NGRAMS, DOCUMENT, ROWS = 2_000_000, 250, 64
 # Candidates whose parts are compared in one task.
 CANDIDATES = 50_000
+# Bits of the filter that tells which texts are needed (16 MB), in bitmaps of BITMAP each.
+FILTER_BITS, BITMAP = 1 << 27, 1 << 15
+# Texts a task remembers to describe copies only once.
+REMEMBERED = 100_000
 # Words hashed at a time, and the longest word hashed by byte positions.
 WORDS, LONG_WORD = 200_000, 64
 
@@ -107,7 +111,7 @@ def signatures(grams: np.ndarray, percent: int = PERCENT) -> tuple[np.ndarray, l
         sums = np.zeros(parts, np.uint64)
         filled = part[starts].astype(np.int64)
         sums[filled] = np.add.reduceat(mixed(grams), starts)
-        use = filled if parts - len(filled) < parts - apart else np.arange(parts)
+        use = filled[: apart + 1] if len(filled) > apart else np.arange(parts)
         values = mixed(sums[use] + mixed(use.astype(np.uint64) + np.uint64(level << 40)))
         found.append(values & ~np.uint64(1) | np.uint64(level & 1))
         parts_of[level & 1] = (sums >> np.uint64(56)).astype(np.uint8).tobytes()
@@ -191,9 +195,11 @@ def linked(sets: list[np.ndarray], percent: int = PERCENT) -> np.ndarray:
 def ngram_sets(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int = PERCENT) -> DataFrame:
     """``doc_id, text_hash, node, n_shingles, signatures, even, odd`` of every row; see :func:`signatures`.
 
-    Equal sets have equal nodes."""
+    Equal sets have equal nodes. Only the first of them in a task has the last three columns
+    filled, so a text with very many copies does not gather in one place."""
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: set[int] = set()
         for batch in batches:
             for start in range(0, batch.num_rows, 1_000):
                 part = batch.slice(start, 1_000)
@@ -201,9 +207,14 @@ def ngram_sets(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int = PERCE
                 ends = [0]
                 for text in part.column(2).cast(pa.binary()):
                     grams = ngrams(text.as_py(), words)
-                    values, parts = signatures(grams, percent) if len(grams) else (grams, [b"", b""])
+                    node = int(mixed(mixed(grams) * np.uint64(3)).sum(dtype=np.uint64).view(np.int64))
+                    new = len(grams) > 0 and node not in seen
+                    values, parts = signatures(grams, percent) if new else (grams[:0], [b"", b""])
+                    if len(seen) >= REMEMBERED:
+                        seen.clear()
+                    seen.add(node)
                     sizes.append(len(grams))
-                    nodes.append(int(mixed(mixed(grams) * np.uint64(3)).sum(dtype=np.uint64).view(np.int64)))
+                    nodes.append(node)
                     found.append(values)
                     ends.append(ends[-1] + len(values))
                     even.append(parts[0])
@@ -243,6 +254,26 @@ def _in_blocks(members: DataFrame, group: str, weight: Column, block: int) -> Da
     }).drop("cuts", "cut", "other")
 
 
+def _needed(texts: DataFrame, wanted: DataFrame) -> DataFrame:
+    """``texts`` without most rows whose ``text_hash`` is not in ``wanted``, ahead of any shuffle.
+
+    One bit of a filter of fixed size stands for many hashes, so some others stay, and
+    more of them the more are wanted; a join must follow. No wanted row goes.
+    """
+    bit = F.pmod("text_hash", F.lit(FILTER_BITS))
+    bitmaps = (
+        wanted.select(F.floor(bit / BITMAP).alias("bitmap"), (bit % BITMAP).alias("place"))
+        .repartition("bitmap").groupBy("bitmap").agg(F.bitmap_construct_agg("place").alias("bits"))
+    )
+    byte = F.conv(F.hex(F.substring("bits", (bit % BITMAP / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    is_set = F.expr("shiftright(byte, place) & 1") == 1
+    return (
+        texts.withColumn("bitmap", F.floor(bit / BITMAP)).join(F.broadcast(bitmaps), "bitmap")
+        .withColumns({"byte": byte, "place": (bit % 8).cast("int")}).where(is_set)
+        .drop("bitmap", "bits", "byte", "place")
+    )
+
+
 def _moved(node: np.ndarray, root: np.ndarray) -> pd.DataFrame:
     """An edge from each node to its root, if that is another one."""
     moved = root != np.arange(len(root))
@@ -259,7 +290,7 @@ def _candidates(sets: DataFrame) -> DataFrame:
     )
     members = stored(
         met.select("value", F.explode(F.array("node", "other")).alias("node")).distinct(), "ngram-members")
-    parts = sets.groupBy("node").agg(F.first("even").alias("even"), F.first("odd").alias("odd"))
+    parts = sets.groupBy("node").agg(F.max("even").alias("even"), F.max("odd").alias("odd"))
 
     def compare(group: pd.DataFrame) -> pd.DataFrame:
         # Values of different classes may meet by chance; their numbers of parts tell them apart.
@@ -302,8 +333,9 @@ def similar_documents(
         sets = [ngrams(text.encode(), words) for text in group["text"]]
         return _moved(group["node"].to_numpy(), linked(sets, percent))
 
-    # Texts travel, not their n-grams, which take more room. Copies are dropped within each task first.
-    texts = docs.select(F.xxhash64("text").alias("text_hash"), "text").dropDuplicates(["text_hash"])
+    # Texts travel, not their n-grams, which take more room, and only those with company. Copies
+    # are dropped within each task first.
+    texts = _needed(docs.select(F.xxhash64("text").alias("text_hash"), "text"), placed).dropDuplicates(["text_hash"])
     links = (
         texts.join(placed.select("text_hash", "node", "block", "first", "second"), "text_hash")
         .groupBy("block", "first", "second").applyInPandas(multiply, "a long, b long")

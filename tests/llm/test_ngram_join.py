@@ -7,9 +7,12 @@ import re
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from prepcast.llm.jobs import similar_document_groups
-from prepcast.llm.ngram_join import agreeing, linked, must_agree, ngrams, signatures, similar_documents
+from prepcast.llm.ngram_join import (
+    _needed, agreeing, linked, must_agree, ngrams, signatures, similar_documents,
+)
 from tests.llm.conftest import made_up_texts
 
 
@@ -83,6 +86,23 @@ def test_similar_sets_always_share_a_value_and_enough_parts():
             assert agreeing(rows).tolist() == [0, 0] and linked([a, b]).tolist() == [0, 0]
 
 
+def test_sizes_with_few_and_with_many_filled_parts_share_values():
+    rng = np.random.default_rng(5)
+    for size in range(2, 400):
+        for _ in range(5):
+            a = np.unique(rng.integers(0, 1 << 63, size, np.uint64) * np.uint64(2))
+            b = a[15 * size // 100 :]  # another size, other empty parts, often another class
+            assert len(np.intersect1d(signatures(a)[0], signatures(b)[0]))
+
+
+def test_filter_keeps_all_needed_texts_and_few_others(spark):
+    texts = spark.range(20_000).select(F.xxhash64("id").alias("text_hash"), F.col("id").cast("string").alias("text"))
+    wanted = texts.where("text % 7 = 0").select("text_hash")
+    kept = {int(r.text) for r in _needed(texts, wanted).collect()}
+    assert kept >= set(range(0, 20_000, 7))
+    assert len(kept) < 2_900
+
+
 def test_words_are_hashed_whatever_their_length():
     long = "x" * 70
     assert len(ngrams(f"{long}a b c d {long}b b c d".encode())) == 5
