@@ -27,7 +27,7 @@ from prepcast.plans import reports as rp
 from prepcast.plans import stored as st
 from prepcast.plans import tuning as tu
 from prepcast.plans.weekly import (
-    MODEL_COLUMNS, PLAN_COLUMNS, Inputs, build_model, checkpointed, demand_tables, forecast_rows,
+    MODEL_COLUMNS, PLAN_COLUMNS, Inputs, build_model, candidate_sums, checkpointed, demand_tables, forecast_rows,
 )
 from prepcast.plans.weekly import plan_production as plan_from_model
 from prepcast.settings import DEFAULT, run_dir
@@ -640,16 +640,10 @@ SWEEP_COEFFICIENTS = [0.6, 0.7, 0.78, 0.9, 1.0]
 
 
 def coefficient_sweep(spark: SparkSession, root: str) -> DataFrame:
-    """The target week replanned under several coefficients, in one plan keyed
-    by coefficient: forecasts are shared, factors and ledgers are per value."""
+    """The target week replanned under several coefficients: forecasts and
+    look-aheads are shared, the ledgers of all coefficients advance together."""
     _, stores, t = _tables(spark, root, reuse=True)
-    model = build_model(t.demand, stores, S, coefficients=SWEEP_COEFFICIENTS)
-    actuals = pl.target_week_actuals(t.demand).withColumn(
-        "coefficient", F.explode(F.array(*[F.lit(float(c)) for c in SWEEP_COEFFICIENTS])))
-    series = ["coefficient", *dm.SERIES]
-    aligned = pl.align_forecast_actuals(model, actuals, series)
-    plan = pl.inventory_ledger(pl.cook_target(aligned, S.lead, series=series), S.batch, series)
-    return rp.sweep_summary(plan).select("coefficient", "product_group", "demand", "cooked", "topped_up", "short")
+    return rp.sweep_summary(candidate_sums(t.demand, stores, SWEEP_COEFFICIENTS, S)).select("coefficient", "product_group", "demand", "cooked", "topped_up", "short")
 
 
 __all__ = [name for name in dir() if not name.startswith("_")]

@@ -89,6 +89,24 @@ def factor_from_flags(df: DataFrame, coefficient: float | None = 0.78,
     return df.withColumn(name, col).drop("_div_before", "_div_overnight", "_div_close")
 
 
+def _with_opening_flags(forecast: DataFrame, stores: DataFrame, rule: str) -> DataFrame:
+    hours = ["open_hour", "open_slot", "close_hour", "close_slot", "overnight"]
+    dim = broadcast_bounded(stores.select("store_id", *hours), MAX_BROADCAST_STORES)
+    return opening_flags(forecast.join(dim, "store_id"), rule).drop(*hours)
+
+
+def hours_damping(forecast: DataFrame, stores: DataFrame, rule: str = "as_written") -> DataFrame:
+    """Marks open slots and numbers how the store's hours damp a coefficient, whatever it is.
+
+    ``damping`` is the place of the slot's factor among the
+    :func:`~prepcast.functions.columns.factor_values` of any coefficient.
+    """
+    flags = ["_div_before", "_div_overnight", "_div_close"]
+    before, overnight, close = (F.col(c).cast("long") for c in flags)
+    return _with_opening_flags(forecast, stores, rule).withColumn(
+        "damping", 4 * before + 2 * overnight + close).drop(*flags)
+
+
 def hours_factor(
     forecast: DataFrame,
     stores: DataFrame,
@@ -102,12 +120,7 @@ def hours_factor(
     broadcast when its size is within bounds, keeping the forecast rows where
     they are.
     """
-    dim = broadcast_bounded(stores.select("store_id", "open_hour", "open_slot", "close_hour",
-                                          "close_slot", "overnight"), MAX_BROADCAST_STORES)
-    joined = forecast.join(dim, "store_id")
-    flagged = opening_flags(joined, rule)
-    out = factor_from_flags(flagged, coefficient, coefficients)
-    return out.drop("open_hour", "open_slot", "close_hour", "close_slot", "overnight")
+    return factor_from_flags(_with_opening_flags(forecast, stores, rule), coefficient, coefficients)
 
 
 def store_slot_factors(stores: DataFrame, slots: DataFrame, coefficient: float = 0.78) -> DataFrame:

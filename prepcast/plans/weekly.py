@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from pyspark.sql import Column
 
+from prepcast.operators.candidates import plan_sums
 from prepcast.operators.demand import (
     SERIES, assign_target_weeks, date_set, demand_of_sums, fill_slot_gaps, sales_to_ingredients, slot_set,
     store_series, window_sales, window_sums,
@@ -170,21 +171,17 @@ def forecast_rows(demand: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
     return week_ahead_forecast(demand_profile(stats))
 
 
-def build_model(demand: DataFrame, stores: DataFrame, settings: Settings = DEFAULT,
-                coefficients: list[float] | None = None) -> DataFrame:
-    """Next week's planning model for every store with hours.
+def build_model(demand: DataFrame, stores: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
+    """Next week's planning model for every store with hours."""
+    forecast = trailing_denominator(forecast_rows(demand, settings))
+    return hours_factor(forecast, stores, settings.coefficient, settings.rule).select(*MODEL_COLUMNS)
 
-    With ``coefficients`` the rows carry a ``coefficient`` column and one copy
-    per coefficient (a sweep); factors depend on it, forecasts do not.
-    """
+
+def candidate_sums(demand: DataFrame, stores: DataFrame, coefficients: list[float],
+                   settings: Settings = DEFAULT, hold_slots: int | None = None) -> DataFrame:
+    """Each series' target week planned under all ``coefficients`` at once, summed over open and closed slots."""
     forecast = trailing_denominator(forecast_rows(demand, settings))
-    if coefficients is not None:
-        forecast = forecast.withColumn(
-            "coefficient", F.explode(F.array(*[F.lit(float(c)) for c in coefficients]))
-        )
-    model = hours_factor(forecast, stores, settings.coefficient, settings.rule, coefficients)
-    extra = ["coefficient"] if coefficients is not None else []
-    return model.select(*MODEL_COLUMNS, *extra)
+    return plan_sums(forecast, demand, stores, coefficients, settings.lead, settings.batch, hold_slots, settings.rule)
 
 
 def plan_production(model: DataFrame, demand: DataFrame, settings: Settings = DEFAULT,
