@@ -120,3 +120,10 @@ def test_week_ahead_forecast_ignores_sales_of_the_week(spark, scale):
     a, b = forecast(inputs), forecast(changed)
     assert a.count() > 0
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_zero_rows_are_filled_after_the_shuffle(spark):
+    """Each task fills the slots of its own series: no task makes those of all stores."""
+    filled = jobs.fill_slot_gaps(spark, data_dir("sf0.001"))
+    plan = filled._jdf.queryExecution().sparkPlan().toString()
+    assert 0 < plan.index("Generate inline") < plan.index("Union")
