@@ -19,10 +19,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from prepcast.functions.columns import weekday
-from prepcast.operators.demand import KEY, slot_set, window_bounds, window_sums
+from prepcast.operators.demand import KEY, group_recipes, slot_set, window_bounds, window_sums
 from prepcast.plans.nightly import arrived_between, load_date
 from prepcast.settings import DEFAULT, Settings, shared_dir
-from prepcast.sources.pos import SALE_COLUMNS, drop_resends, is_valid_line
+from prepcast.sources.pos import SALE_COLUMNS, drop_resends_by_hour, is_valid_line
 from prepcast.sources.sinks import read_partitioned, replace_partitions
 
 _SLOT = [
@@ -113,9 +113,9 @@ def refresh_forecast(pos: DataFrame, recipes: DataFrame, stores: DataFrame, slot
     shared_dir(pos.sparkSession)
     low, high = window_bounds([settings.target_week], settings.weeks, settings.days_after)
     window = F.col("business_date").between(F.lit(low), F.lit(high))
-    lines = drop_resends(pos.where(is_valid_line() & window & arrived_between(first, last)).select(
+    lines = drop_resends_by_hour(pos.where(is_valid_line() & window & arrived_between(first, last)).select(
         *SALE_COLUMNS, load_date().alias("load_date")))
-    arrived = window_sums(lines, recipes, ("load_date",)).groupBy(*KEY, "load_date").agg(F.sum("qty").alias("qty"))
+    arrived = window_sums(lines, group_recipes(recipes), ("load_date",))
     replace_partitions(arrived.select(*ARRIVALS_SCHEMA.fieldNames()), f"{path}/arrivals", ["load_date"])
     until = F.col("load_date") <= F.lit(last)
     known = read_partitioned(pos.sparkSession, f"{path}/arrivals", ARRIVALS_SCHEMA, until)

@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from prepcast.operators.demand import DAYS_PER_PART, fill_slot_gaps
+from prepcast.operators.demand import DAYS_PER_PART, demand_of_sums, fill_slot_gaps, group_recipes, window_sales, window_sums
 from prepcast.operators.seasonal import seasonal_stats
 
 WEEK = dt.date(2016, 5, 1)
@@ -40,3 +40,16 @@ def test_statistics_equal_those_of_each_frame(spark):
     for row in stats.select("*", F.avg("qty").over(frame).alias("mean"), F.var_pop("qty").over(frame).alias("var")).collect():
         assert abs(row["qty_mean"] - row["mean"]) < 1e-9 and abs(row["qty_var"] - row["var"]) < 1e-9
         assert row["avg_tenths"] == int(10 * row["mean"] + 1e-9)
+
+
+def test_lines_are_shuffled_once_for_slot_sums(spark):
+    """Made-up lines, one of them sent twice: the shuffle that drops the copy also serves the sums per slot."""
+    day = dt.date(2016, 4, 20)
+    lines = [(1, 1, 11, day, 10, 1), (1, 1, 11, day, 10, 1), (2, 1, 11, day, 10, 9), (3, 1, 99, day, 11, 0)]
+    pos = spark.createDataFrame(lines, "line_id long, store_id long, item_id long, business_date date, hour int, minute int")
+    recipes = spark.createDataFrame([(11, 1, "E", 2), (11, 4, "E", 1), (11, 1, "T", 5)],
+                                    "item_id long, ingredient_id long, product_group string, qty long")
+    assert window_sums(window_sales(pos), recipes)._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+    sums = window_sums(window_sales(pos), group_recipes(recipes))
+    assert sorted(demand_of_sums(sums).select("product_group", "hour", "slot", "qty").collect()) == [("E", 10, 0, 6), ("T", 10, 0, 10)]
+    assert sums.where("product_group is null").select("business_date", "hour").collect() == [(day, 11)]
