@@ -51,3 +51,12 @@ def test_other_sessions_settings_stay(spark):
     before = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
     replace_partitions(_model(spark, WEEKS[0], [1], 1), tempfile.mkdtemp(prefix="prepcast-one-"), ["store_id"])
     assert spark.conf.get("spark.sql.sources.partitionOverwriteMode") == before
+
+
+def test_a_small_table_is_written_by_several_tasks(spark, tmp_path):
+    """One row for each of 40 stores: one task must not open all the files."""
+    from prepcast.sources.sinks import replace_partitions
+
+    replace_partitions(spark.range(40).selectExpr("id AS store_id", "1 AS qty"), f"{tmp_path}/small", ["store_id"])
+    written = list(tmp_path.glob("small/store_id=*/part-*.parquet"))
+    assert len(written) == 40 and len({path.name.split("-")[1] for path in written}) > 1
