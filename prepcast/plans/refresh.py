@@ -112,9 +112,9 @@ def refresh_forecast(pos: DataFrame, recipes: DataFrame, stores: DataFrame, slot
     """
     shared_dir(pos.sparkSession)
     low, high = window_bounds([settings.target_week], settings.weeks, settings.days_after)
-    window = F.col("business_date").between(F.lit(low), F.lit(high))
-    lines = drop_resends_by_hour(pos.where(is_valid_line() & window & arrived_between(first, last)).select(
-        *SALE_COLUMNS, load_date().alias("load_date")))
+    loaded = pos.where(F.col("business_date").between(F.lit(low), F.lit(high)) & arrived_between(first, last))
+    lines = drop_resends_by_hour(
+        loaded.where(is_valid_line()).select(*SALE_COLUMNS, load_date().alias("load_date")), loaded.count())
     arrived = window_sums(lines, group_recipes(recipes), ("load_date",))
     replace_partitions(arrived.select(*ARRIVALS_SCHEMA.fieldNames()), f"{path}/arrivals", ["load_date"])
     until = F.col("load_date") <= F.lit(last)
