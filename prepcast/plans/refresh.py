@@ -19,11 +19,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from prepcast.functions.columns import weekday
-from prepcast.operators.demand import KEY, group_recipes, slot_set, window_bounds, window_sums
+from prepcast.operators.demand import KEY, cluster_by_series, group_recipes, slot_set, window_bounds, window_sums
 from prepcast.plans.nightly import arrived_between, load_date
 from prepcast.settings import DEFAULT, Settings, shared_dir
 from prepcast.sources.pos import SALE_COLUMNS, drop_resends_by_hour, is_valid_line
-from prepcast.sources.sinks import read_partitioned, replace_partitions
+from prepcast.sources.sinks import checkpointed, read_partitioned, replace_partitions
 
 _SLOT = [
     T.StructField("store_id", T.LongType()),
@@ -32,6 +32,9 @@ _SLOT = [
     T.StructField("hour", T.IntegerType()),
     T.StructField("slot", T.IntegerType()),
 ]
+_DAY = ["store_id", "product_group", "business_date"]
+# Most series and weekdays that are sent to every task to select by.
+MAX_BROADCAST_DAYS = 500_000
 _LOAD = T.StructField("load_date", T.DateType())
 ARRIVALS_SCHEMA = T.StructType([*_SLOT, T.StructField("qty", T.LongType()), _LOAD])
 FORECAST_SCHEMA = T.StructType([
@@ -61,7 +64,6 @@ def forecast_changes(arrivals: DataFrame, stores: DataFrame, slots: DataFrame, f
     dates = known.where(past).groupBy("business_date").agg(F.min("load_date").alias("known_on"))
     dates = dates.select(F.collect_list(F.struct(
         same_weekday.alias("business_date"), F.col("known_on"), latest.alias("latest")))).scalar()
-    on_grid = F.array_contains(F.col("_slots"), F.struct("hour", "slot"))
 
     # Stores with hours have a forecast from the start, others from their first sale.
     selling = known.where(F.col("product_group").isNotNull()).select("store_id", F.col("load_date").alias("since"))
@@ -70,29 +72,37 @@ def forecast_changes(arrivals: DataFrame, stores: DataFrame, slots: DataFrame, f
         .groupBy("store_id").agg(F.min("since").alias("since"))
         .withColumn("product_group", F.explode(F.array(*[F.lit(group) for group in settings.groups])))
     )
-    grid = (
+    # Each of these rows stands for all slots of the slot table.
+    days = checkpointed(
         series.withColumn("_dates", dates)
         .select("store_id", "product_group", "since", F.inline("_dates"))
-        .groupBy("store_id", "product_group", "business_date", F.greatest("known_on", "since").alias("load_date"))
+        .groupBy(*_DAY, F.greatest("known_on", "since").alias("load_date"))
         .agg(F.count(F.lit(1)).alias("dates"), F.max("latest").alias("latest"))
-        .withColumn("_slots", slot_set(slots))
-        .select("store_id", "product_group", "business_date", "load_date", "dates", "latest", F.inline("_slots"))
-        .withColumn("qty", F.lit(0).cast("long"))
     )
-    # Off the slot table only dates with sales count; on it the grid has counted them.
-    first_load = F.min("load_date").over(Window.partitionBy(*KEY))
-    sold = (
-        known.where(past & F.col("product_group").isNotNull())
-        .groupBy(*KEY, "load_date").agg(F.sum("qty").alias("qty"))
-        .withColumn("_slots", slot_set(slots))
-        .withColumn("_new", (~on_grid & (F.col("load_date") == first_load)).cast("int"))
-        .select("store_id", "product_group", same_weekday.alias("business_date"), "load_date", "hour", "slot", "qty",
-                F.col("_new").cast("long").alias("dates"), (F.col("_new") * latest).alias("latest"))
+    sold = known.where(past & F.col("product_group").isNotNull()).withColumn("_slots", slot_set(slots))
+    # Off the slot table only dates with sales count; on it the days have counted them.
+    off_grid = (
+        sold.where(~F.array_contains("_slots", F.struct("hour", "slot"))).groupBy(*KEY).agg(F.min("load_date").alias("load_date"))
+        .select("store_id", "product_group", same_weekday.alias("business_date"), "load_date", "hour", "slot",
+                F.lit(1).cast("long").alias("dates"), latest.alias("latest"))
+    )
+    units = sold.select("store_id", "product_group", same_weekday.alias("business_date"), "load_date", "hour", "slot", "qty")
+    rows = _of_changed_days(
+        days.unionByName(off_grid, allowMissingColumns=True).unionByName(units, allowMissingColumns=True),
+        days.where(F.col("load_date") >= F.lit(first)),
+        arrivals.where(past & F.col("product_group").isNotNull() & (F.col("load_date") >= F.lit(first))).select(
+            "store_id", "product_group", same_weekday.alias("business_date")))
+    # The slots of a day are added behind the shuffle, in the task that sums them.
+    own = F.when(F.col("hour").isNull(), F.col("_slots")).otherwise(F.array(F.struct("hour", "slot")))
+    filled = (
+        cluster_by_series(rows, _DAY, days=days.count()).withColumn("_slots", slot_set(slots))
+        .select(*_DAY, "load_date", "qty", "dates", "latest", F.inline(own))
     )
     so_far = Window.partitionBy(*KEY).orderBy("load_date")
     totals = (
-        grid.unionByName(sold).repartition(*KEY).groupBy(*KEY, "load_date")
-        .agg(F.sum("qty").alias("qty"), F.sum("dates").alias("dates"), F.max("latest").alias("latest"))
+        filled.groupBy(*KEY, "load_date")
+        .agg(*[F.coalesce(total, F.lit(0)).alias(name) for name, total in (
+            ("qty", F.sum("qty")), ("dates", F.sum("dates")), ("latest", F.max("latest")))])
         .select(*KEY, "load_date", F.sum("qty").over(so_far).alias("_qty"), F.sum("dates").over(so_far).alias("_dates"),
                 F.max("latest").over(so_far).alias("_latest"))
         .where(F.col("_latest") == 1)
@@ -103,6 +113,18 @@ def forecast_changes(arrivals: DataFrame, stores: DataFrame, slots: DataFrame, f
     return totals.where(changed & (F.col("load_date") >= F.lit(first))).select(*FORECAST_SCHEMA.fieldNames())
 
 
+def _of_changed_days(rows: DataFrame, *changed: DataFrame) -> DataFrame:
+    """The rows of those series and weekdays that ``changed`` names. A night's few late lines
+    change few forecasts, and the history of all others need not be read into a shuffle."""
+    named = changed[0].select(*_DAY)
+    for more in changed[1:]:
+        named = named.union(more.select(*_DAY))
+    named = checkpointed(named.distinct())
+    if named.count() > MAX_BROADCAST_DAYS:
+        return rows
+    return rows.join(F.broadcast(named), _DAY, "left_semi")
+
+
 def refresh_forecast(pos: DataFrame, recipes: DataFrame, stores: DataFrame, slots: DataFrame, path: str,
                      first: date, last: date, settings: Settings = DEFAULT) -> None:
     """Load the lines that arrived from ``first`` to ``last`` and bring the forecast below ``path`` up to date.

@@ -10,7 +10,7 @@ import pytest
 
 from prepcast import jobs
 from prepcast.operators.seasonal import NEXT_WEEK_SLOT_FORECAST_SQL
-from prepcast.plans.refresh import read_forecast, read_log, refresh_forecast
+from prepcast.plans.refresh import ARRIVALS_SCHEMA, forecast_changes, read_forecast, read_log, refresh_forecast
 from tests.conftest import assert_same_rows, data_dir, duck
 
 SERIES = ["store_id", "product_group"]
@@ -80,3 +80,15 @@ def test_repeated_loads_and_late_lines(spark):
     refresh_forecast(pos, recipes, stores, slots, at_once, nights[0], nights[2])
     assert sorted(map(tuple, read_log(spark, at_once).collect())) == expected
     assert_same_rows(read_forecast(spark, at_once).toPandas(), read_forecast(spark, out).toPandas())
+
+
+def test_slots_are_added_behind_the_shuffle(spark):
+    """Made-up arrivals: days are shuffled as one row each, and of a night with one late line only its own series."""
+    day, night = dt.date(2016, 4, 24), dt.date(2016, 5, 20)
+    rows = [(store, "E", day, 10, 0, 5, day) for store in range(1, 6)] + [(3, "E", day, 10, 0, 5, night)]
+    changes = forecast_changes(
+        spark.createDataFrame(rows, ARRIVALS_SCHEMA), spark.createDataFrame([(1,)], "store_id long"),
+        spark.createDataFrame([(10, slot) for slot in range(6)], "hour int, slot int"), night, night)
+    plan = changes._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Generate inline") < plan.index("RepartitionByExpression") < plan.index("LeftSemi")
+    assert [tuple(row) for row in changes.collect()] == [(3, "E", dt.date(2016, 5, 1), 10, 0, 100, 50, night)]
