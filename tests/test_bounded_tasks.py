@@ -12,9 +12,9 @@ from prepcast.sources import pos as feed
 
 def test_tasks_compare_no_more_lines_the_more_there_are(spark, monkeypatch):
     """Made-up lines of many hours, each of them sent twice."""
-    monkeypatch.setattr(feed, "LINES_PER_PART", 5_000)
+    monkeypatch.setattr(feed, "BYTES_PER_PART", 50_000)
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    lines = 3 * parts * feed.LINES_PER_PART
+    lines = 15_000 * parts
     line = F.floor(F.col("id") / 2)
     pos = spark.range(lines).select(
         line.alias("line_id"), (line % 997).alias("store_id"), (line % 7).alias("item_id"),
